@@ -45,9 +45,14 @@ def normalized_source(column: str = "source") -> Column:
     return F.lower(F.trim(F.col(column)))
 
 
+def utc_date(ts: str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def month_of(ts: str) -> Column:
-    """'yyyy-MM' of a timestamp in the session time zone (UTC in this package)."""
-    return F.date_format(F.col(ts), "yyyy-MM")
+    """'yyyy-MM' of a timestamp in UTC, whatever the session time zone."""
+    return F.date_format(utc_date(ts), "yyyy-MM")
 
 
 def is_present(column: str) -> Column:

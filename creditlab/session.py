@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,11 +39,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir.
 
     Lineage cuts, stream progress and written tables go there, never to a machine-local
-    temporary folder. Raises when the session names none: the caller must configure it.
+    temporary folder on a cluster. A session in local mode (one machine, where local disk is
+    shared by every executor thread) without a configured folder gets a fresh temporary one;
+    on a cluster the folder must be configured.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="creditlab-local-")
+        spark.sparkContext.setCheckpointDir(configured)
     if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     if not spark.sparkContext.getCheckpointDir():
