@@ -52,8 +52,15 @@ class CodeIndicatorModel(Model, _EncoderParams, DefaultParamsReadable, DefaultPa
         return list(zip(self.getInputCols(), self.getOutputCols(), self.getWidths()))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        # The vector size is stated as ML attribute metadata, so downstream stages such as
+        # VectorAssembler know it without looking at data (required on streams).
         return dataset.withColumns(
-            {out: array_to_vector(indicator_array(F.col(inp), w)) for inp, out, w in self.encodings()}
+            {
+                out: array_to_vector(indicator_array(F.col(inp), w)).alias(
+                    out, metadata={"ml_attr": {"num_attrs": w}}
+                )
+                for inp, out, w in self.encodings()
+            }
         )
 
 

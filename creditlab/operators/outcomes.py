@@ -92,6 +92,16 @@ def snapshot_from(applications: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def intake_snapshot(applications: DataFrame) -> DataFrame:
+    """Snapshot before any report: one row per application with its intake label."""
+    return applications.dropDuplicates(["application_id"]).select(
+        *applications.columns,
+        F.lit("intake").alias("label_source"),
+        F.lit(None).cast("timestamp").alias("last_recorded_at"),
+        F.lit(None).cast("bigint").alias("last_update_id"),
+    )
+
+
 def merge_reports(snapshot: DataFrame, reports: DataFrame) -> DataFrame:
     """Upsert reports into a stored snapshot by application_id.
 

@@ -76,6 +76,11 @@ def labelled_snapshot_build(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_snapshot(spark, folder).select(*SNAPSHOT_COLUMNS)
 
 
+def labelled_snapshot_from_intake(applications: DataFrame) -> DataFrame:
+    """Starting snapshot for continuous merging: intake labels only."""
+    return ops.intake_snapshot(applications)
+
+
 def write_snapshot(snapshot: DataFrame, path: str) -> None:
     """Store a snapshot (with its tie-break column) as Parquet."""
     snapshot.write.mode("overwrite").parquet(path)

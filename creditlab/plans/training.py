@@ -50,6 +50,19 @@ def logistic_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "slot int, feature string, coefficient double")
 
 
+def save_fit_model(spark: SparkSession, folder: str, path: str):
+    """Fit encoder, assembler and the regParam 0.01 logistic model on train rows as one
+    PipelineModel and save it to `path`, for scoring jobs that start later."""
+    prepared = clf.stable_layout(prepared_rows(spark, folder), CREDIT_SPEC.key).withColumn(
+        "label_d", F.col("label").cast("double")
+    )
+    model = standard_chain(CREDIT_SPEC).then(clf.logistic(FIT_REG_PARAM)).build().fit(
+        prepared.where(F.col("split") == "train")
+    )
+    model.write().overwrite().save(path)
+    return model
+
+
 def score_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows scored by the regParam 0.01 model fitted on train rows."""
     features = _features(spark, folder)

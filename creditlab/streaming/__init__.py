@@ -1,0 +1 @@
+"""Continuous versions of the landing, labelling, scoring and monitoring jobs."""
