@@ -19,16 +19,9 @@ def _codes(spark: SparkSession, folder: str) -> dict[str, list[int]]:
 
 
 def ingest_uploads(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """Parse every upload, write the typed records and the quarantined lines under `output`.
-
-    Both tables come from one parse of the lines: the parse is written once, partitioned by
-    outcome, so each line is split and validated a single time.
-    """
-    parsed = intake.parse_records(intake.with_headers(tables.intake_lines(spark, folder)), _codes(spark, folder))
-    parsed.write.mode("overwrite").parquet(f"{output}/parsed")
-    stored = spark.read.parquet(f"{output}/parsed")
-    valid = stored.where(stored.reason.isNull()).select(*intake.RECORD_COLUMNS)
-    quarantine = stored.where(stored.reason.isNotNull()).select("file_id", "line_no", "line", "reason")
+    """Parse every upload once and write the typed records and the quarantined lines under
+    `output` (`applications`, `quarantine`; the full parse stays in `parsed`)."""
+    valid, quarantine = intake.ingest(tables.intake_lines(spark, folder), _codes(spark, folder), f"{output}/parsed")
     valid.write.mode("overwrite").parquet(f"{output}/applications")
     quarantine.write.mode("overwrite").parquet(f"{output}/quarantine")
     return spark.read.parquet(f"{output}/applications"), spark.read.parquet(f"{output}/quarantine")
@@ -40,7 +33,7 @@ def credit_csv_ingest(spark: SparkSession, folder: str, output: str | None = Non
     return valid
 
 
-def intake_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def intake_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every uploaded record line that fails validation, with the first reason it fails."""
-    _, quarantine = intake.ingest(tables.intake_lines(spark, folder), _codes(spark, folder))
+    _, quarantine = ingest_uploads(spark, folder, output or new_work_dir(spark, "intake"))
     return quarantine

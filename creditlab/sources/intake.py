@@ -82,10 +82,21 @@ def is_blank(line: Column) -> Column:
     return F.regexp_like(line, F.lit(r"^\s*$"))
 
 
+def with_header_positions(df: DataFrame) -> DataFrame:
+    """Add `names` (trimmed field names of the `header` column) and the 1-based position of
+    every known column, `pos_<column>` (0 when the header lacks it)."""
+    named = df.withColumn("names", F.transform(split_fields(F.col("header")), lambda f: F.trim(unquote(f))))
+    return named.select(
+        "*",
+        *[F.array_position("names", F.lit(h)).cast("int").alias(f"pos_{c}") for h, c in HEADER_COLUMNS],
+    )
+
+
 def header_table(lines: DataFrame) -> DataFrame:
-    """(file_id, header, names): each file's cleaned header line and its trimmed field names."""
+    """(file_id, header, names, pos_<column>...) of every file, resolved once per file so that
+    record lines only index into their fields."""
     first = lines.where(F.col("line_no") == 1).select("file_id", clean_line(F.col("line")).alias("header"))
-    return first.withColumn("names", F.transform(split_fields(F.col("header")), lambda f: F.trim(unquote(f))))
+    return with_header_positions(first)
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -99,12 +110,6 @@ def with_headers(lines: DataFrame) -> DataFrame:
     return joined.where(~is_blank(F.col("clean")) & (F.col("clean") != F.col("header")))
 
 
-def _value(fields: Column, names: Column, header_name: str) -> Column:
-    """Raw field under `header_name` in this line's file (null if the header lacks it)."""
-    position = F.array_position(names, F.lit(header_name))
-    return F.when(position > 0, F.try_element_at(fields, position.cast("int")))
-
-
 def _nullable(raw: Column) -> Column:
     """Field text trimmed of spaces; null when empty or NA."""
     t = F.trim(unquote(raw))
@@ -115,62 +120,81 @@ def _decimal(text: Column) -> Column:
     return F.when(F.regexp_like(text, F.lit(NUMBER)), text.try_cast("decimal(38,9)"))
 
 
-def _is_whole(text: Column) -> Column:
-    d = _decimal(text)
-    return d.isNotNull() & (d == F.floor(d))
-
-
 def parse_records(with_header: DataFrame, codes: dict[str, list[int]]) -> DataFrame:
-    """Typed record columns plus `reason`, the first failed check (null for valid records)."""
-    fields = F.col("fields")
-    names = F.col("names")
-    df = with_header.withColumn("fields", split_fields(F.col("clean")))
-    raw = {column: _value(fields, names, header) for header, column in HEADER_COLUMNS}
-    text = {column: _nullable(raw[column]) for column in raw}
-
-    bad_id = (
-        text["application_id"].isNull()
-        | ~_is_whole(text["application_id"])
-        | _decimal(text["application_id"]).try_cast("bigint").isNull()
+    """Typed record columns plus `reason`, the first failed check (null for valid records).
+
+    The work is staged in projections (fields, then trimmed texts, then numbers, then checks),
+    so each field is split, trimmed and converted once; Catalyst keeps expensive expressions
+    that are used more than once in their own projection instead of repeating them.
+    """
+    columns = [column for _, column in HEADER_COLUMNS]
+    # Field-wise work is done once per field with array functions, not once per column.
+    staged = with_header.withColumn("fields", split_fields(F.col("clean")))
+    staged = staged.withColumn("_texts", F.transform("fields", _nullable))
+    staged = staged.withColumn("_nums", F.transform("_texts", _decimal))
+
+    def pick(array: str, c: str) -> Column:
+        position = F.col(f"pos_{c}")
+        return F.when(position > 0, F.try_element_at(F.col(array), position))
+
+    staged = staged.select(
+        "file_id", "line_no", "line", F.size("fields").alias("_n_fields"),
+        pick("fields", "remarks").alias("_raw_remarks"),
+        *[pick("_texts", c).alias(f"_txt_{c}") for c in columns],
+        *[pick("_nums", c).alias(f"_num_{c}") for c in columns if c != "remarks"],
     )
-    label = _decimal(text["creditability"])
-    bad_label = text["creditability"].isNotNull() & ~(label.isNotNull() & label.isin(0, 1))
+
+    def present(c):
+        return F.col(f"_txt_{c}").isNotNull()
+
+    def num(c):
+        return F.col(f"_num_{c}")
+
+    def whole(c):
+        return num(c).isNotNull() & (num(c) == F.floor(num(c)))
+
+    bad_id = ~present("application_id") | ~whole("application_id") | num("application_id").try_cast("bigint").isNull()
+    bad_label = present("creditability") & ~(num("creditability").isNotNull() & num("creditability").isin(0, 1))
     bad_code = F.lit(False)
     for c in CODED_COLUMNS:
-        whole = _is_whole(text[c])
-        listed = _decimal(text[c]).try_cast("int").isin(codes.get(c, []))
-        bad_code = bad_code | (text[c].isNotNull() & ~(whole & listed))
+        listed = num(c).try_cast("int").isin(codes.get(c, []))
+        bad_code = bad_code | (present(c) & ~(whole(c) & listed))
     bad_number = F.lit(False)
     for c in MEASURE_COLUMNS:
-        ok = _is_whole(text[c]) if c in WHOLE_MEASURES else _decimal(text[c]).isNotNull()
-        bad_number = bad_number | (text[c].isNotNull() & ~ok)
+        ok = whole(c) if c in WHOLE_MEASURES else num(c).isNotNull()
+        bad_number = bad_number | (present(c) & ~ok)
     reason = (
-        F.when(F.size(fields) != FIELD_COUNT, F.lit("field_count"))
+        F.when(F.col("_n_fields") != FIELD_COUNT, F.lit("field_count"))
         .when(bad_id, F.lit("bad_id"))
         .when(bad_label, F.lit("bad_label"))
         .when(bad_code, F.lit("bad_code"))
         .when(bad_number, F.lit("bad_number"))
     )
-    remarks_raw = unquote(raw["remarks"])
-    remarks = F.when(_nullable(raw["remarks"]).isNull(), F.lit(None).cast("string")).otherwise(remarks_raw)
+    remarks = F.when(present("remarks"), unquote(F.col("_raw_remarks")))
     typed = {
-        "application_id": _decimal(text["application_id"]).try_cast("bigint"),
-        "creditability": label.try_cast("int"),
-        **{c: _decimal(text[c]).try_cast("int") for c in CODED_COLUMNS},
-        "duration_months": _decimal(text["duration_months"]).try_cast("int"),
-        "credit_amount": _decimal(text["credit_amount"]).try_cast("double"),
-        "age_years": _decimal(text["age_years"]).try_cast("int"),
+        "application_id": num("application_id").try_cast("bigint"),
+        "creditability": num("creditability").try_cast("int"),
+        **{c: num(c).try_cast("int") for c in CODED_COLUMNS},
+        "duration_months": num("duration_months").try_cast("int"),
+        "credit_amount": num("credit_amount").try_cast("double"),
+        "age_years": num("age_years").try_cast("int"),
         "remarks": remarks,
     }
-    return df.select(
+    return staged.select(
         "file_id", "line_no", "line", reason.alias("reason"),
         *[typed[c].alias(c) for c in RECORD_COLUMNS[2:]],
     )
 
 
-def ingest(lines: DataFrame, codes: dict[str, list[int]]) -> tuple[DataFrame, DataFrame]:
-    """(valid records typed as applications, quarantined lines with their first failing check)."""
-    parsed = parse_records(with_headers(lines), codes)
+def ingest(lines: DataFrame, codes: dict[str, list[int]], work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(valid records typed as applications, quarantined lines with their first failing check).
+
+    The parse is written once to `work_dir` and both tables are read from it. Filtering the
+    lazy parse instead would let the optimizer copy the whole parse into each filter, and every
+    line would be split and converted once per table and per referenced column.
+    """
+    parse_records(with_headers(lines), codes).write.mode("overwrite").parquet(work_dir)
+    parsed = lines.sparkSession.read.parquet(work_dir)
     valid = parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
     quarantine = parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
     return valid, quarantine

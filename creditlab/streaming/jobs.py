@@ -206,11 +206,12 @@ def run_intake_parse(spark: SparkSession, landing: str, schema: StructType, code
     """Parse uploaded lines as they arrive: typed records and quarantined lines per batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        header = intake.clean_line(F.col("header_line"))
-        prepared = batch.withColumn("clean", intake.clean_line(F.col("line"))).withColumn("header", header)
-        prepared = prepared.withColumn(
-            "names", F.transform(intake.split_fields(F.col("header")), lambda f: F.trim(intake.unquote(f)))
-        ).where(~intake.is_blank(F.col("clean")) & (F.col("clean") != F.col("header")))
+        prepared = batch.withColumn("clean", intake.clean_line(F.col("line"))).withColumn(
+            "header", intake.clean_line(F.col("header_line"))
+        )
+        prepared = intake.with_header_positions(prepared).where(
+            ~intake.is_blank(F.col("clean")) & (F.col("clean") != F.col("header"))
+        )
         parsed = intake.parse_records(prepared, codes)
         parsed.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
