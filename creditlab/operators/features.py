@@ -56,7 +56,7 @@ class CodeIndicatorModel(Model, _EncoderParams, DefaultParamsReadable, DefaultPa
         # VectorAssembler know it without looking at data (required on streams).
         return dataset.withColumns(
             {
-                out: array_to_vector(indicator_array(F.col(inp), w)).alias(
+                out: F.when(F.col(inp).isNotNull(), array_to_vector(indicator_array(F.col(inp), w))).alias(
                     out, metadata={"ml_attr": {"num_attrs": w}}
                 )
                 for inp, out, w in self.encodings()

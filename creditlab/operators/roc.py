@@ -46,6 +46,8 @@ def _score_splits(counts: DataFrame, bins: int) -> list[float]:
 def with_bins(counts: DataFrame, bins: int) -> DataFrame:
     """Add an integer `bin` column: the score's range among approximate-quantile cuts."""
     splits = _score_splits(counts, bins)
+    if len(splits) < 3:
+        return counts.withColumn("bin", F.lit(0))
     bucketizer = Bucketizer(splits=splits, inputCol="score", outputCol="_bin", handleInvalid="keep")
     return bucketizer.transform(counts).withColumn("bin", F.col("_bin").cast("int")).drop("_bin")
 
