@@ -156,9 +156,31 @@ def approx_amount_percentiles(spark: SparkSession, folder: str, accuracy: int =
     return agg.select("purpose", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
+# Below this many distinct applicants a branch is counted exactly: a sketch's error there is a
+# few collisions, which is already a large share of a small count.
+EXACT_BELOW = 10_000
+
+
 def approx_distinct_applicants(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Rows and approximate distinct applicants per branch (HyperLogLog++ sketches)."""
-    return tables.applications(spark, folder).groupBy("branch_id").agg(
+    """Rows and distinct applicants per branch: a HyperLogLog++ sketch for large branches.
+
+    Branches the sketch puts below EXACT_BELOW are recounted exactly. That second pass shuffles
+    only the (branch, applicant) pairs of small branches, at most EXACT_BELOW per branch, so
+    every count is within a few percent while the large branches never shuffle their pairs.
+    """
+    apps = tables.applications(spark, folder)
+    sketched = apps.groupBy("branch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("applicant_id", rsd).alias("approx_applicants"),
+        F.approx_count_distinct("applicant_id", rsd).alias("sketch"),
+    )
+    small = sketched.where(F.col("sketch") < EXACT_BELOW).select("branch_id")
+    exact = (
+        apps.select("branch_id", "applicant_id")
+        .join(small, "branch_id", "left_semi")
+        .distinct()
+        .groupBy("branch_id")
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return sketched.join(exact, "branch_id", "left").select(
+        "branch_id", "n_rows", F.coalesce(F.col("exact"), F.col("sketch")).cast("bigint").alias("approx_applicants")
     )
