@@ -45,7 +45,7 @@ def decision_tree(max_depth: int) -> DecisionTreeClassifier:
     """Gini tree, at most 32 thresholds per feature, at least one row per child."""
     return DecisionTreeClassifier(
         featuresCol="features", labelCol="label_d", maxDepth=int(max_depth), maxBins=32, impurity="gini",
-        minInstancesPerNode=1, minInfoGain=0.0, seed=SEED,
+        minInstancesPerNode=1, minInfoGain=0.0, seed=SEED, cacheNodeIds=True, checkpointInterval=10,
     )
 
 
@@ -103,11 +103,18 @@ class PreparedFeatures:
 
 
 def prepare_features(prepared: DataFrame, spec: FeatureSpec = CREDIT_SPEC) -> PreparedFeatures:
-    """Fit the stock encoder on train rows and persist every prepared row with its features."""
-    layout = stable_layout(prepared, spec.key)
+    """Fit the stock encoder on train rows and persist every prepared row with its features.
+
+    The deduplicated, split rows are persisted once in a stable layout; the encoder's one
+    aggregate and the feature transform both read that copy, so the input is scanned and
+    shuffled once. The narrower feature rows then replace it in the cache.
+    """
+    layout = stable_layout(prepared, spec.key).persist(StorageLevel.MEMORY_AND_DISK)
     feature_model = standard_chain(spec).build().fit(layout.where(F.col("split") == "train"))
     rows = feature_model.transform(layout).withColumn("label_d", F.col("label").cast("double"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()
+    layout.unpersist()
     return PreparedFeatures(feature_model, rows, spec)
 
 
@@ -117,7 +124,7 @@ def grid_values(grid: DataFrame, model: str) -> list[tuple[int, float]]:
     return sorted((int(r["position"]), float(r["value"])) for r in rows)
 
 
-def fit_all(estimators: list, data: DataFrame, parallelism: int = 4) -> list:
+def fit_all(estimators: list, data: DataFrame, parallelism: int = 8) -> list:
     """Fit independent candidates concurrently; each fit is itself a distributed job."""
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(estimators)))) as pool:
         return list(pool.map(lambda est: est.fit(data), estimators))
@@ -131,7 +138,7 @@ class Tuned:
 
 
 def holdout_search(features: PreparedFeatures, candidates: list[tuple[int, float]], make_estimator,
-                   score, parallelism: int = 4) -> Tuned:
+                   score, parallelism: int = 8) -> Tuned:
     """Fit each candidate on fit rows, score validation rows, pick the best by exact AUC.
 
     The highest AUC wins, the smallest grid position on ties. The AUC table has one row per

@@ -7,6 +7,7 @@ job's result has been materialized.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ DEFAULT_TREE_DEPTH = 5
 
 
 def _features(spark: SparkSession, folder: str) -> clf.PreparedFeatures:
+    shared_dir(spark)  # deep trees checkpoint their node ids there
     return clf.prepare_features(prepared_rows(spark, folder))
 
 
@@ -334,12 +336,20 @@ def model_comparison(spark: SparkSession, folder: str, output: str | None = None
     from creditlab.plans.projection import pca_workflow
     features = _features(spark, folder)
     try:
-        tuned_lr = clf.holdout_search(features, logistic_candidates(spark, folder), clf.logistic,
-                                      clf.class1_probability())
-        lr = clf.logistic(tuned_lr.value).fit(features.split("train"))
-        tuned_dt = clf.holdout_search(features, tree_candidates(spark, folder), clf.decision_tree, clf.class1_raw())
-        dt = clf.decision_tree(int(tuned_dt.value)).fit(features.split("train"))
-        rf = clf.train_forest(features)
+        # The three model families are independent jobs over the same cached rows; submitting
+        # them together keeps the cluster busy while one of them is between iterations.
+        def logistic_family():
+            tuned = clf.holdout_search(features, logistic_candidates(spark, folder), clf.logistic,
+                                       clf.class1_probability())
+            return clf.logistic(tuned.value).fit(features.split("train"))
+
+        def tree_family():
+            tuned = clf.holdout_search(features, tree_candidates(spark, folder), clf.decision_tree, clf.class1_raw())
+            return clf.decision_tree(int(tuned.value)).fit(features.split("train"))
+
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            futures = [pool.submit(logistic_family), pool.submit(tree_family), pool.submit(clf.train_forest, features)]
+            lr, dt, rf = (f.result() for f in futures)
         test = features.split("test")
         scored = (
             clf.scored_rows(lr, test).select(F.lit("logistic_regression").alias("model"), "label", "prediction")
