@@ -132,3 +132,17 @@ def test_pca_project_axes_ignore_test_rows(spark, small_dir):
     joined = out.join(split, "application_id")
     assert joined.where(F.col("split") != "test").count() == 0
     assert out.count() == joined.count()
+
+
+def test_calibration_deciles_cover_all_pairs(spark, small_dir):
+    from creditlab.plans import decisions, monitoring
+
+    rows = monitoring.calibration_by_decile(spark, small_dir).collect()
+    pairs = decisions.labelled_decisions(spark, small_dir).where(F.col("score").isNotNull())
+    expected = {r["model"]: r["count"] for r in pairs.groupBy("model").count().collect()}
+    for model, n in expected.items():
+        mine = [r for r in rows if r["model"] == model]
+        assert sum(r["n"] for r in mine) == n
+        assert all(1 <= r["decile"] <= 10 and 0.0 <= r["good_rate"] <= 1.0 for r in mine)
+        ordered = sorted(mine, key=lambda r: r["decile"])
+        assert all(a["max_score"] <= b["min_score"] for a, b in zip(ordered, ordered[1:]))
