@@ -71,9 +71,19 @@ FROM apps a LEFT JOIN latest_report r ON a.application_id = r.application_id
 """
 
 
-def labelled_snapshot_build(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per application; label filled or corrected by its latest outcome report."""
-    return labelled_snapshot(spark, folder).select(*SNAPSHOT_COLUMNS)
+def labelled_snapshot_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One row per application; label filled or corrected by its latest outcome report.
+
+    Written the way the table is maintained: the intake snapshot is stored, every report is
+    upserted into it by application_id, and the merged version is stored beside it. Rerunning on
+    the same inputs, or merging the same reports again, gives the same table.
+    """
+    from creditlab.session import new_work_dir
+
+    target = output or new_work_dir(spark, "labelled-snapshot")
+    write_snapshot(ops.intake_snapshot(tables.applications(spark, folder)), f"{target}/intake")
+    merged = merge_into_snapshot(spark, f"{target}/intake", tables.outcome_updates(spark, folder), f"{target}/current")
+    return merged.select(*SNAPSHOT_COLUMNS)
 
 
 def labelled_snapshot_from_intake(applications: DataFrame) -> DataFrame:
