@@ -50,6 +50,16 @@ SELECT decision_id, model, prediction, label FROM pairs
 """
 
 
+# Share of the decision log sampled to place the score cuts of the AUC and ROC jobs. The cuts
+# only balance work between tasks; results do not depend on them.
+CUT_SAMPLE = 0.05
+
+
+def score_cut_source(spark: SparkSession, folder: str) -> DataFrame:
+    """A sample of logged scores (no join) from which the AUC and ROC jobs place their cuts."""
+    return tables.decision_log(spark, folder).select("score").sample(fraction=CUT_SAMPLE, seed=17)
+
+
 def prediction_label_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """(decision_id, model, prediction, label): the input of every decision metric."""
     return labelled_decisions(spark, folder).select("decision_id", "model", "prediction", "label")
@@ -157,12 +167,12 @@ FROM r GROUP BY model
 
 def area_under_roc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC AUC of each deployed model's score against the known label."""
-    return roc.exact_auc(labelled_decisions(spark, folder), ["model"])
+    return roc.exact_auc(labelled_decisions(spark, folder), ["model"], cut_source=score_cut_source(spark, folder))
 
 
 def binned_area_under_roc(spark: SparkSession, folder: str) -> DataFrame:
     """ROC AUC from at most 1000 score ranges, for logs too large to rank every score."""
-    return roc.binned_auc(labelled_decisions(spark, folder), ["model"], bins=1000)
+    return roc.binned_auc(labelled_decisions(spark, folder), ["model"], bins=1000, cut_source=score_cut_source(spark, folder))
 
 
 ROC_CURVE_SQL = f"""
@@ -182,7 +192,7 @@ FROM r
 
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's (fpr, tpr) at every distinct score threshold."""
-    return roc.roc_points(labelled_decisions(spark, folder), ["model"])
+    return roc.roc_points(labelled_decisions(spark, folder), ["model"], cut_source=score_cut_source(spark, folder))
 
 
 DECISION_LOG_EVALUATION_SQL = f"""
@@ -233,7 +243,7 @@ def decision_log_evaluation(spark: SparkSession, folder: str) -> DataFrame:
         n_where(pred1 & act1).alias("tp1"), n_where(pred1).alias("pred1"), n_where(act1).alias("act1"),
         n_where(pred0 & act0).alias("tp0"), n_where(pred0).alias("pred0"), n_where(act0).alias("act0"),
     )
-    auc = roc.exact_auc(pairs, groups).select(*groups, "auc")
+    auc = roc.exact_auc(pairs, groups, cut_source=score_cut_source(spark, folder)).select(*groups, "auc")
     return counts.join(auc, groups, "left").select(
         *groups,
         "n",
