@@ -19,12 +19,8 @@ def _codes(spark: SparkSession, folder: str) -> dict[str, list[int]]:
 
 
 def ingest_uploads(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """Parse every upload once and write the typed records and the quarantined lines under
-    `output` (`applications`, `quarantine`; the full parse stays in `parsed`)."""
-    valid, quarantine = intake.ingest(tables.intake_lines(spark, folder), _codes(spark, folder), f"{output}/parsed")
-    valid.write.mode("overwrite").parquet(f"{output}/applications")
-    quarantine.write.mode("overwrite").parquet(f"{output}/quarantine")
-    return spark.read.parquet(f"{output}/applications"), spark.read.parquet(f"{output}/quarantine")
+    """Parse every upload once; write the typed records and the quarantined lines under `output`."""
+    return intake.ingest(tables.intake_lines(spark, folder), _codes(spark, folder), output)
 
 
 def credit_csv_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

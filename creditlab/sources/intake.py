@@ -186,18 +186,24 @@ def parse_records(with_header: DataFrame, codes: dict[str, list[int]]) -> DataFr
     )
 
 
-def ingest(lines: DataFrame, codes: dict[str, list[int]], work_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(valid records typed as applications, quarantined lines with their first failing check).
+def ingest(lines: DataFrame, codes: dict[str, list[int]], output: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every line once and write (`output`/applications) the valid records typed as
+    applications and (`output`/quarantine) the failing lines with their first failed check.
 
-    The parse is written once to `work_dir` and both tables are read from it. Filtering the
-    lazy parse instead would let the optimizer copy the whole parse into each filter, and every
-    line would be split and converted once per table and per referenced column.
+    The parse itself is written once (`output`/parsed) and both tables are cut from it.
+    Filtering a lazy parse instead would let the optimizer copy the whole parse into each
+    filter, so every line would be split and converted once per table and per referenced column.
     """
-    parse_records(with_headers(lines), codes).write.mode("overwrite").parquet(work_dir)
-    parsed = lines.sparkSession.read.parquet(work_dir)
-    valid = parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
-    quarantine = parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
-    return valid, quarantine
+    spark = lines.sparkSession
+    parse_records(with_headers(lines), codes).write.mode("overwrite").parquet(f"{output}/parsed")
+    parsed = spark.read.parquet(f"{output}/parsed")
+    parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS).write.mode("overwrite").parquet(
+        f"{output}/applications"
+    )
+    parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{output}/quarantine")
+    return spark.read.parquet(f"{output}/applications"), spark.read.parquet(f"{output}/quarantine")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

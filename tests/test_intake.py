@@ -138,7 +138,7 @@ CODES = {c: list(range(0, 11)) for c in intake.CODED_COLUMNS}
 
 def _spark_parse(spark, scratch, rows, codes):
     df = spark.createDataFrame(rows, "file_id long, line_no int, line string")
-    valid, bad = intake.ingest(df, codes, f"{scratch}/parsed")
+    valid, bad = intake.ingest(df, codes, f"{scratch}/intake")
     got_valid = {(r["file_id"], r["line_no"]): r.asDict() for r in valid.collect()}
     got_bad = {(r["file_id"], r["line_no"]): r["reason"] for r in bad.collect()}
     return got_valid, got_bad
