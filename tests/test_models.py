@@ -146,3 +146,16 @@ def test_calibration_deciles_cover_all_pairs(spark, small_dir):
         assert all(1 <= r["decile"] <= 10 and 0.0 <= r["good_rate"] <= 1.0 for r in mine)
         ordered = sorted(mine, key=lambda r: r["decile"])
         assert all(a["max_score"] <= b["min_score"] for a, b in zip(ordered, ordered[1:]))
+
+
+def test_model_descriptions(spark, small_dir):
+    importance = training.forest_feature_importance(spark, small_dir).collect()
+    assert [r["rank"] for r in importance] == list(range(1, 22))
+    assert sum(r["importance"] for r in importance) == pytest.approx(1.0)
+    assert all(a["importance"] >= b["importance"] for a, b in zip(importance, importance[1:]))
+    trees = training.random_forest_fit(spark, small_dir).collect()
+    assert len(trees) == 20 and all(r["depth"] <= 5 for r in trees)
+    tree = training.decision_tree_fit(spark, small_dir).collect()
+    assert len(tree) == 21 and all(r["depth"] <= r["max_depth"] for r in tree)
+    stages = training.compose_stages(spark, small_dir).orderBy("position").collect()
+    assert [r["stage"] for r in stages] == ["CodeIndicatorModel", "VectorAssembler", "LogisticRegressionModel"]
