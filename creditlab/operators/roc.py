@@ -25,14 +25,19 @@ from pyspark.sql import functions as F
 DEFAULT_BINS = 1024
 
 
-def score_counts(pairs: DataFrame, groups: list[str], score: str = "score", label: str = "label") -> DataFrame:
-    """(groups..., score, pos, neg) over pairs with a non-null score; label 1 is positive."""
+def score_counts(pairs: DataFrame, groups: list[str], score: str = "score", label: str = "label",
+                 weight: str | None = None) -> DataFrame:
+    """(groups..., score, pos, neg) over pairs with a non-null score; label 1 is positive.
+
+    `weight` names a count column when the pairs are already aggregated.
+    """
+    w = F.col(weight) if weight else F.lit(1)
     return (
         pairs.where(F.col(score).isNotNull())
         .groupBy(*groups, F.col(score).cast("double").alias("score"))
         .agg(
-            F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
-            F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("bigint").alias("neg"),
+            F.sum(F.when(F.col(label) == 1, w).otherwise(0)).cast("bigint").alias("pos"),
+            F.sum(F.when(F.col(label) == 1, 0).otherwise(w)).cast("bigint").alias("neg"),
         )
     )
 
@@ -89,12 +94,12 @@ def ranked_counts(counts: DataFrame, groups: list[str], bins: int = DEFAULT_BINS
 
 
 def exact_auc(pairs: DataFrame, groups: list[str], score: str = "score", label: str = "label",
-              bins: int = DEFAULT_BINS, cut_source: DataFrame | None = None) -> DataFrame:
+              bins: int = DEFAULT_BINS, cut_source: DataFrame | None = None, weight: str | None = None) -> DataFrame:
     """(groups..., n, auc): P(score of a random positive > score of a random negative), ties half.
 
     auc is null when a group has pairs of one label only.
     """
-    ranked = ranked_counts(score_counts(pairs, groups, score, label), groups, bins, cut_source)
+    ranked = ranked_counts(score_counts(pairs, groups, score, label, weight), groups, bins, cut_source)
     wins = F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") * 0.5)
     agg = ranked.groupBy(*groups).agg(
         F.sum(wins).alias("_wins"), F.first("total_pos").alias("_p"), F.first("total_neg").alias("_n")

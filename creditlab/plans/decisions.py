@@ -229,24 +229,28 @@ FROM m LEFT JOIN auc ON m.model = auc.model AND m.model_version = auc.model_vers
 
 def decision_log_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and version: accuracy, exact AUC, precision and recall of both classes."""
-    pairs = labelled_decisions(spark, folder)
     groups = ["model", "model_version"]
+    # One aggregate of the joined pairs feeds both the counts and the AUC, so the join of the
+    # log with the labels is evaluated once; everything after it reads distinct scores.
+    cells = labelled_decisions(spark, folder).groupBy(*groups, "score", "prediction", "label").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     pred1, act1 = F.col("prediction") == 1.0, F.col("label") == 1.0
     pred0, act0 = F.col("prediction") == 0.0, F.col("label") == 0.0
 
     def n_where(cond):
-        return F.count(F.when(cond, 1))
+        return F.sum(F.when(cond, F.col("n")).otherwise(0))
 
-    counts = pairs.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
+    counts = cells.groupBy(*groups).agg(
+        F.sum("n").alias("n"),
         n_where(F.col("prediction") == F.col("label")).alias("correct"),
         n_where(pred1 & act1).alias("tp1"), n_where(pred1).alias("pred1"), n_where(act1).alias("act1"),
         n_where(pred0 & act0).alias("tp0"), n_where(pred0).alias("pred0"), n_where(act0).alias("act0"),
     )
-    auc = roc.exact_auc(pairs, groups, cut_source=score_cut_source(spark, folder)).select(*groups, "auc")
+    auc = roc.exact_auc(cells, groups, weight="n", cut_source=score_cut_source(spark, folder)).select(*groups, "auc")
     return counts.join(auc, groups, "left").select(
         *groups,
-        "n",
+        F.col("n").cast("bigint").alias("n"),
         safe_ratio(F.col("correct"), F.col("n")).alias("accuracy"),
         "auc",
         F.coalesce(safe_ratio(F.col("tp1"), F.col("pred1")), F.lit(0.0)).alias("precision_1"),
