@@ -55,11 +55,6 @@ def month_of(ts: str) -> Column:
     return F.date_format(utc_date(ts), "yyyy-MM")
 
 
-def is_present(column: str) -> Column:
-    """Non-null, and not NaN for floating columns (NaN counts as missing)."""
-    return F.col(column).isNotNull() & ~F.isnan(F.col(column))
-
-
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as double, null when the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -48,6 +48,8 @@ def calibration_by_decile(spark: SparkSession, folder: str) -> DataFrame:
     pairs = labelled_decisions(spark, folder).where(F.col("score").isNotNull())
     probs = [i / CALIBRATION_BINS for i in range(1, CALIBRATION_BINS)]
     cuts = pairs.groupBy("model").agg(F.percentile_approx("score", probs, 10_000).alias("cuts"))
+    # The cuts table has one row per model; AQE sees its real size after the aggregate runs and
+    # broadcasts it then, without an extra job to count it first.
     binned = pairs.join(cuts, "model").withColumn(
         "decile", F.size(F.filter("cuts", lambda c: c < F.col("score"))).cast("int") + 1
     )

@@ -55,7 +55,6 @@ RECORD_COLUMNS = [
 SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER = r"^[+-]?[0-9]+$"
-REASONS = ["field_count", "bad_id", "bad_label", "bad_code", "bad_number"]
 
 
 def clean_line(line: Column) -> Column:
