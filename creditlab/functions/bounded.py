@@ -1,14 +1,14 @@
 """Guards for the few places where data leaves the executors or is broadcast.
 
 Only dimension tables with a known small size (the code book, the tuning grid) and aggregates
-whose size is bounded by a parameter (classes, bins, features) may reach the driver or be
-broadcast. These helpers check that bound instead of trusting it.
+whose size is bounded by a parameter (classes, bins, features, models) may reach the driver.
+`collect_bounded` checks that bound instead of trusting it. Joins are left to Catalyst and AQE,
+which broadcast a side only when its measured size is under the configured threshold.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 DIMENSION_ROW_LIMIT = 100_000
 
@@ -24,12 +24,3 @@ def collect_bounded(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT, what: st
         raise TooLargeError(f"{what} has more than {max_rows} rows; refusing to collect it")
     return rows
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Mark `df` for a broadcast join when it holds at most `max_rows` rows.
-
-    Counting a small dimension table is one cheap job; beyond the bound the join falls back
-    to a shuffle join (and AQE may still broadcast it at run time if it turns out small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -171,25 +171,25 @@ def _attach_header(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     Lines that arrive before their file's header wait in the state and are emitted when it comes.
     """
     header, stored = state.get if state.exists else (None, [])
-    pending = [(int(r[0]), r[1]) for r in (stored or [])]
-    emitted = []
-    for pdf in batches:
-        for line_no, line in zip(pdf["line_no"].tolist(), pdf["line"].tolist()):
-            if line_no == 1:
-                header = line
-            else:
-                pending.append((int(line_no), line))
-    if header is not None:
-        emitted = pending
-        pending = []
-    state.update((header, pending))
-    if emitted:
+    frames = [pdf[["line_no", "line"]] for pdf in batches]
+    if stored:
+        frames.insert(0, pd.DataFrame([(int(r[0]), r[1]) for r in stored], columns=["line_no", "line"]))
+    lines = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["line_no", "line"])
+    headers = lines.loc[lines["line_no"] == 1, "line"]
+    if header is None and len(headers):
+        header = headers.iloc[0]
+    records = lines.loc[lines["line_no"] != 1]
+    if header is None:
+        state.update((None, list(zip(records["line_no"].astype(int).tolist(), records["line"].tolist()))))
+        return
+    state.update((header, []))
+    if len(records):
         yield pd.DataFrame(
             {
-                "file_id": [key[0]] * len(emitted),
-                "line_no": [n for n, _ in emitted],
-                "line": [t for _, t in emitted],
-                "header_line": [header] * len(emitted),
+                "file_id": key[0],
+                "line_no": records["line_no"].astype("int32").to_numpy(),
+                "line": records["line"].to_numpy(),
+                "header_line": header,
             }
         )
 
