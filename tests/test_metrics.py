@@ -1,4 +1,4 @@
-"""Metric arithmetic: published confusion matrices, class edge cases, zero cells."""
+"""Metric arithmetic: known confusion matrices, class edge cases, zero cells."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ import pytest
 
 from creditlab.operators import metrics
 
-# Held-out confusion matrices of the original application (rows actual 0/1, columns predicted
-# 0/1) and the ratios printed with them: accuracy, precision 0, precision 1, recall 0, recall 1.
+# Held-out confusion matrices of three credit classifiers (rows actual 0/1, columns predicted
+# 0/1) with their known ratios: accuracy, precision 0, precision 1, recall 0, recall 1.
 GOLDEN = {
     "logistic_regression": ([[27, 51], [31, 193]], 0.7284768211920529, 0.46551724137931033, 0.7909836065573771,
                             0.34615384615384615, 0.8616071428571429),
@@ -39,7 +39,7 @@ def golden_report(spark):
 
 
 @pytest.mark.parametrize("model", list(GOLDEN))
-def test_published_ratios(golden_report, model):
+def test_known_ratios(golden_report, model):
     matrix, acc, p0, p1, r0, r1 = GOLDEN[model]
     assert golden_report[(model, "accuracy", None, None)] == pytest.approx(acc, abs=1e-15)
     assert golden_report[(model, "precision", 0.0, None)] == pytest.approx(p0, abs=1e-15)
