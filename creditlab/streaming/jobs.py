@@ -60,15 +60,16 @@ def read_batches(spark: SparkSession, output: str) -> DataFrame:
 # ------------------------------------------------------------------ decision monitor
 
 
-def decision_monitor(decisions: DataFrame, late_delay: str = "30 days") -> DataFrame:
+def decision_monitor(decisions: DataFrame, late_delay: str | None = None) -> DataFrame:
     """Hourly per-model decision counts, rejections and mean score, event-time windows.
 
-    The watermark bounds the state: an hour's aggregate is kept until decisions `late_delay`
-    newer have been seen, then evicted. Update mode emits every changed hour.
+    By default no decision is ever dropped as late: the state holds one small row per model and
+    hour, which grows with time, not with the number of decisions. Pass `late_delay` to bound
+    the state with a watermark instead, accepting that older decisions are then dropped.
     """
+    rows = decisions.withWatermark("decided_at", late_delay) if late_delay else decisions
     return (
-        decisions.withWatermark("decided_at", late_delay)
-        .groupBy(normalized_model().alias("model"), F.window("decided_at", "1 hour").alias("w"))
+        rows.groupBy(normalized_model().alias("model"), F.window("decided_at", "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count(F.when(F.col("prediction") == 0.0, 1)).alias("n_predicted_bad"),
@@ -79,7 +80,7 @@ def decision_monitor(decisions: DataFrame, late_delay: str = "30 days") -> DataF
 
 
 def run_decision_monitor(spark: SparkSession, landing: str, schema: StructType, output: str, checkpoint: str,
-                         late_delay: str = "30 days") -> None:
+                         late_delay: str | None = None) -> None:
     run_to_completion(decision_monitor(landing_stream(spark, landing, schema), late_delay), output, checkpoint,
                       mode="update")
 

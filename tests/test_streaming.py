@@ -95,3 +95,18 @@ def test_intake_stream_waits_for_header(spark, scratch):
     assert sorted((r["line_no"], r["application_id"]) for r in valid.collect()) == [(2, 5), (3, 6)]
     assert [(r["line_no"], r["reason"]) for r in quarantine.collect()] == [(4, "field_count")]
     assert valid.where(F.col("remarks") == "ok").count() == 2
+
+
+def test_decision_monitor_keeps_very_late_decisions(spark, scratch):
+    rows = [
+        (1, 10, "decision_tree", "v1", 0.9, 1.0, T0 + dt.timedelta(days=200)),
+        (2, 11, "decision_tree", "v1", 0.3, 0.0, T0),
+    ]
+    df = spark.createDataFrame(rows, DECISIONS)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    _land(df.where("decision_id = 1"), scratch, "a")
+    jobs.run_decision_monitor(spark, f"{scratch}/landing/*", df.schema, out, ckpt)
+    _land(df.where("decision_id = 2"), scratch, "b")
+    jobs.run_decision_monitor(spark, f"{scratch}/landing/*", df.schema, out, ckpt)
+    got = {r["window_start"]: r["n"] for r in jobs.read_decision_monitor(spark, out).collect()}
+    assert got == {T0 + dt.timedelta(days=200): 1, T0: 1}
