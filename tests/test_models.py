@@ -159,3 +159,19 @@ def test_model_descriptions(spark, small_dir):
     assert len(tree) == 21 and all(r["depth"] <= r["max_depth"] for r in tree)
     stages = training.compose_stages(spark, small_dir).orderBy("position").collect()
     assert [r["stage"] for r in stages] == ["CodeIndicatorModel", "VectorAssembler", "LogisticRegressionModel"]
+
+
+def test_logistic_workflow_scores_match_newton(spark, small_dir, train_matrix):
+    scored = training.logistic_regression_workflow(spark, small_dir).collect()
+    reg = scored[0]["reg_param"]
+    assert all(r["reg_param"] == reg for r in scored)
+    x, y = train_matrix
+    w, b = newton_logistic(x, y, reg)
+    test_rows = preparation.standard_features(spark, small_dir).where(F.col("split") == "test").collect()
+    features = {r["application_id"]: np.array(r["features"]) for r in test_rows}
+    assert set(features) == {r["application_id"] for r in scored}
+    for r in scored:
+        p = 1 / (1 + np.exp(-(features[r["application_id"]] @ w + b)))
+        assert r["probability"] == pytest.approx(p, abs=1e-5)
+        if abs(p - 0.5) > 1e-4:
+            assert r["prediction"] == (1.0 if p > 0.5 else 0.0)
