@@ -88,3 +88,28 @@ def branch_skew_report(spark: SparkSession, folder: str) -> DataFrame:
         F.row_number().over(everything.orderBy(F.col("n_rows").desc(), "branch_id")).alias("rank"),
     )
 
+
+
+APPROVAL_RATE_BY_SEGMENT_SQL = """
+WITH d AS (SELECT lower(trim(model_name)) AS model, strftime(decided_at AT TIME ZONE 'UTC', '%Y-%m') AS month,
+                  application_id, prediction FROM decision_log),
+a AS (SELECT DISTINCT application_id, purpose FROM loan_applications)
+SELECT d.model, d.month, a.purpose, count(*) AS n,
+       avg(CASE WHEN d.prediction = 1 THEN 1.0 ELSE 0.0 END) AS approval_rate
+FROM d JOIN a ON d.application_id = a.application_id
+GROUP BY 1, 2, 3
+"""
+
+
+def approval_rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per deployed model, month of decision and loan purpose: decisions and the share that
+    predict good credit, to watch how a policy treats each segment. Decisions on unknown
+    applications have no purpose and are left out."""
+    log = tables.decision_log(spark, folder).select(
+        "application_id", normalized_model().alias("model"), month_of("decided_at").alias("month"), "prediction"
+    )
+    purposes = tables.applications(spark, folder).select("application_id", "purpose").dropDuplicates()
+    return log.join(purposes, "application_id").groupBy("model", "month", "purpose").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.when(F.col("prediction") == 1.0, 1.0).otherwise(0.0)).alias("approval_rate"),
+    )
