@@ -175,3 +175,24 @@ def test_logistic_workflow_scores_match_newton(spark, small_dir, train_matrix):
         assert r["probability"] == pytest.approx(p, abs=1e-5)
         if abs(p - 0.5) > 1e-4:
             assert r["prediction"] == (1.0 if p > 0.5 else 0.0)
+
+
+def test_test_rows_never_change_the_model(spark, small_dir, scratch):
+    """Dropping half of the test rows changes neither the coefficients nor any other score."""
+    from creditlab.sources import tables
+
+    apps = tables.applications(spark, small_dir)
+    split = preparation.train_test_split(spark, small_dir)
+    dropped = split.where((F.col("split") == "test") & (F.col("bucket") % 2 == 0)).select("application_id")
+    apps.join(dropped, "application_id", "left_anti").write.parquet(f"{scratch}/loan_applications.parquet")
+    for name in ("code_book", "tuning_grid"):
+        tables.read_table(spark, small_dir, name).write.parquet(f"{scratch}/{name}.parquet")
+    full = {r["feature"]: r["coefficient"] for r in training.logistic_regression_fit(spark, small_dir).collect()}
+    fewer = {r["feature"]: r["coefficient"] for r in training.logistic_regression_fit(spark, scratch).collect()}
+    assert full.keys() == fewer.keys()
+    for feature, value in full.items():
+        assert fewer[feature] == pytest.approx(value, abs=1e-9), feature
+    a = {r["application_id"]: r["probability"] for r in training.score_rows(spark, small_dir).collect()}
+    b = {r["application_id"]: r["probability"] for r in training.score_rows(spark, scratch).collect()}
+    assert set(b) < set(a)
+    assert all(b[k] == pytest.approx(a[k], abs=1e-9) for k in b)
