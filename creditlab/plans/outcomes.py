@@ -188,3 +188,29 @@ def monthly_default_rate(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.avg(F.when(F.col("label") == 0, 1.0).otherwise(0.0)).alias("bad_rate"),
     )
+
+
+OUTCOME_LATENCY_BY_MONTH_SQL = """
+WITH apps AS (SELECT DISTINCT application_id, submitted_at FROM loan_applications),
+first_report AS (SELECT application_id, min(recorded_at) AS first_at FROM outcome_updates GROUP BY application_id)
+SELECT strftime(a.submitted_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS n_applications,
+       count(f.first_at) AS n_reported,
+       avg((epoch_us(f.first_at) - epoch_us(a.submitted_at)) / 86400000000.0) AS mean_days_to_first_report,
+       max((epoch_us(f.first_at) - epoch_us(a.submitted_at)) / 86400000000.0) AS max_days_to_first_report
+FROM apps a LEFT JOIN first_report f ON a.application_id = f.application_id
+GROUP BY 1
+"""
+
+
+def outcome_latency_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per submission month: applications, how many have an outcome report, and how many days the
+    first report took on average and at most; the wait before a month's rows can train a model."""
+    apps = ops.distinct_applications(tables.applications(spark, folder), ["application_id", "submitted_at"])
+    first = tables.outcome_updates(spark, folder).groupBy("application_id").agg(F.min("recorded_at").alias("first_at"))
+    days = (F.unix_micros("first_at") - F.unix_micros("submitted_at")) / F.lit(86_400_000_000.0)
+    return apps.join(first, "application_id", "left").groupBy(month_of("submitted_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_applications"),
+        F.count("first_at").alias("n_reported"),
+        F.avg(days).alias("mean_days_to_first_report"),
+        F.max(days).alias("max_days_to_first_report"),
+    )
