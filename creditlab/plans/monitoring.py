@@ -66,7 +66,7 @@ BRANCH_SKEW_REPORT_SQL = """
 WITH b AS (SELECT branch_id, count(*) AS n_rows, count(DISTINCT applicant_id) AS n_applicants
            FROM loan_applications GROUP BY branch_id)
 SELECT branch_id, n_rows, n_applicants, n_rows / sum(n_rows) OVER () AS share_of_rows,
-       row_number() OVER (ORDER BY n_rows DESC, branch_id) AS rank
+       CAST(row_number() OVER (ORDER BY n_rows DESC, branch_id) AS INTEGER) AS rank
 FROM b
 """
 
