@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlab.functions.columns import normalized_source
+from creditlab.operators.dedupe import one_per_key
 
 
 def latest_report_struct() -> Column:
@@ -47,7 +48,7 @@ def distinct_applications(applications: DataFrame, columns: list[str] | None = N
     column, so deduplicating the projection equals projecting the deduplicated table.
     """
     projected = applications.select(*columns) if columns else applications
-    return projected.dropDuplicates()
+    return one_per_key(projected) if "application_id" in projected.columns else projected.dropDuplicates()
 
 
 def current_labels(applications: DataFrame, reports: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from creditlab.functions.bounded import collect_bounded
 from creditlab.functions.columns import split_columns
+from creditlab.operators.dedupe import one_per_key
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def usable_rows(applications: DataFrame, code_book: DataFrame, spec: FeatureSpec
 
     The projection comes first, so only key, label and predictors are shuffled by the dedupe.
     """
-    selected = select_label_features(applications, spec).dropDuplicates()
+    selected = one_per_key(select_label_features(applications, spec), spec.key)
     codes = valid_codes(code_book, list(spec.categorical))
     return selected.where(complete_condition(["label", *spec.predictors], selected) & codes_listed(codes))
 

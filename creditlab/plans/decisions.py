@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from creditlab.functions.bounded import collect_bounded
 from creditlab.functions.columns import month_of, normalized_model, safe_ratio
 from creditlab.operators import metrics, roc
+from creditlab.operators.dedupe import one_per_key
 from creditlab.operators.outcomes import current_labels
 from creditlab.plans.outcomes import CURRENT_LABEL_CTES
 from creditlab.sources import tables
@@ -273,7 +274,7 @@ GROUP BY b.branch_id, p.model
 
 def metrics_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and share predicted bad per branch and deployed model."""
-    branches = tables.applications(spark, folder).select("application_id", "branch_id").dropDuplicates()
+    branches = one_per_key(tables.applications(spark, folder).select("application_id", "branch_id"))
     pairs = labelled_decisions(spark, folder).join(branches, "application_id")
     return pairs.groupBy("branch_id", "model").agg(
         F.count(F.lit(1)).alias("n"),

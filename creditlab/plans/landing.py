@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlab.functions.bounded import collect_bounded
 from creditlab.functions.columns import month_of
+from creditlab.operators.dedupe import one_per_key
 from creditlab.operators.prepare import valid_codes
 from creditlab.sources import tables
 
@@ -28,7 +29,7 @@ def dedupe_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """Distinct landed rows projected on `columns` (repeats are copies in every column)."""
-    return tables.applications(spark, folder).select(*columns).dropDuplicates()
+    return one_per_key(tables.applications(spark, folder).select(*columns))
 
 
 MISSING_VALUE_PROFILE_SQL = (
@@ -82,7 +83,7 @@ def code_range_validation(spark: SparkSession, folder: str) -> DataFrame:
     book = tables.code_book(spark, folder)
     attributes = sorted(r["attribute"] for r in collect_bounded(book.select("attribute").distinct(), 10_000, "attributes"))
     codes = valid_codes(book, attributes)
-    rows = tables.applications(spark, folder).select("application_id", *attributes, "age_years").dropDuplicates()
+    rows = one_per_key(tables.applications(spark, folder).select("application_id", *attributes, "age_years"))
     checks = {a: F.col(a).isin(codes[a]) for a in attributes}
     checks["age_years"] = F.col("age_years").between(*AGE_RANGE)
     aggs = []

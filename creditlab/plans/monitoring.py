@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlab.functions.columns import month_of, normalized_model, safe_ratio
+from creditlab.operators.dedupe import one_per_key
 from creditlab.plans.decisions import labelled_decisions
 from creditlab.sources import tables
 
@@ -108,7 +109,7 @@ def approval_rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     log = tables.decision_log(spark, folder).select(
         "application_id", normalized_model().alias("model"), month_of("decided_at").alias("month"), "prediction"
     )
-    purposes = tables.applications(spark, folder).select("application_id", "purpose").dropDuplicates()
+    purposes = one_per_key(tables.applications(spark, folder).select("application_id", "purpose"))
     return log.join(purposes, "application_id").groupBy("model", "month", "purpose").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.when(F.col("prediction") == 1.0, 1.0).otherwise(0.0)).alias("approval_rate"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlab.functions.columns import hash_bucket, SPLIT_SALT
 from creditlab.operators import prepare
+from creditlab.operators.dedupe import one_per_key
 from creditlab.operators.features import indicator_array
 from creditlab.operators.prepare import CREDIT_SPEC
 from creditlab.sources import tables
@@ -269,7 +270,7 @@ RAW_ORDER = [*CODED, *MEASURES]
 
 def complete_rows(applications: DataFrame) -> DataFrame:
     """Distinct rows with a label and all eight predictors present; codes are not checked."""
-    selected = prepare.select_label_features(applications).dropDuplicates()
+    selected = one_per_key(prepare.select_label_features(applications))
     return selected.where(prepare.complete_condition(["label", *RAW_ORDER], selected)).drop("label")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from creditlab.functions.bounded import collect_bounded
 from creditlab.operators import classifiers as clf
 from creditlab.operators import metrics
+from creditlab.operators.dedupe import one_per_key
 from creditlab.operators.features import standard_chain, CodeIndicatorModel
 from creditlab.operators.prepare import CREDIT_SPEC, codes_listed, complete_condition, valid_codes
 from creditlab.plans.preparation import prepared_rows
@@ -155,7 +156,7 @@ def logistic_train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
 def pending_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct applications awaiting an outcome with every predictor present and codes listed."""
     spec = CREDIT_SPEC
-    apps = tables.applications(spark, folder).select(spec.key, "creditability", *spec.predictors).dropDuplicates()
+    apps = one_per_key(tables.applications(spark, folder).select(spec.key, "creditability", *spec.predictors))
     codes = valid_codes(tables.code_book(spark, folder), list(spec.categorical))
     return apps.where(
         F.col("creditability").isNull() & complete_condition(spec.predictors, apps) & codes_listed(codes)
