@@ -70,23 +70,3 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         configured = fallback
     return configured
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (for pandas functions), as --py-files does.
-
-    The package is zipped once per application into a local temporary file and added with
-    addPyFile, which distributes it to every executor.
-    """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    import shutil
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="creditlab-pkg-")
-    archive = shutil.make_archive(os.path.join(staging, "creditlab"), "zip", os.path.dirname(package_dir), "creditlab")
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)

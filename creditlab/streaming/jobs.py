@@ -8,20 +8,15 @@ batch folders into the current table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from creditlab.functions.columns import normalized_model
 from creditlab.operators import outcomes as outcome_ops
 from creditlab.operators.classifiers import class1_probability
 from creditlab.operators.prepare import CREDIT_SPEC, codes_listed, complete_condition
-from creditlab.session import ship_package
 from creditlab.sources import intake
 
 
@@ -162,68 +157,57 @@ def run_scoring(spark: SparkSession, landing: str, schema: StructType, model_pat
 
 # ------------------------------------------------------------------ CSV upload parsing
 
-HEADER_STATE = "header string, pending array<struct<line_no:int, line:string>>"
-WITH_HEADER = "file_id long, line_no int, line string, header_line string"
-
+HEADERS_SCHEMA = "file_id long, header string, batch_id long"
+PENDING_SCHEMA = "file_id long, line_no int, line string, batch_id long"
 
-def _attach_header(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per uploaded file: remember its header; emit each record line with the header text.
-
-    Lines that arrive before their file's header wait in the state and are emitted when it comes.
-    """
-    header, stored = state.get if state.exists else (None, [])
-    frames = [pdf[["line_no", "line"]] for pdf in batches]
-    if stored:
-        frames.insert(0, pd.DataFrame([(int(r[0]), r[1]) for r in stored], columns=["line_no", "line"]))
-    lines = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["line_no", "line"])
-    headers = lines.loc[lines["line_no"] == 1, "line"]
-    if header is None and len(headers):
-        header = headers.iloc[0]
-    records = lines.loc[lines["line_no"] != 1]
-    if header is None:
-        state.update((None, list(zip(records["line_no"].astype(int).tolist(), records["line"].tolist()))))
-        return
-    state.update((header, []))
-    if len(records):
-        yield pd.DataFrame(
-            {
-                "file_id": key[0],
-                "line_no": records["line_no"].astype("int32").to_numpy(),
-                "line": records["line"].to_numpy(),
-                "header_line": header,
-            }
-        )
 
+def run_intake_parse(spark: SparkSession, landing: str, schema: StructType, codes: dict[str, list[int]],
+                     output: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    """Parse uploaded lines as they arrive, even when a record line comes before its header.
 
-def lines_with_headers(lines: DataFrame) -> DataFrame:
-    """Stateful pairing of each record line with its file's header, in any arrival order."""
-    return lines.groupBy("file_id").applyInPandasWithState(
-        _attach_header, WITH_HEADER, HEADER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    Each micro-batch, in plain DataFrame joins (no per-file grouping, so one enormous file is
+    spread over many tasks like any other lines):
 
+    1. store the headers that arrived in this batch (one row per file) under `headers/`;
+    2. join this batch's record lines with all headers stored so far; lines whose header has not
+       arrived yet are stored under `pending/`;
+    3. lines stored as pending in earlier batches whose header arrived in this batch join too;
+    4. parse the joined lines and store valid records and quarantined lines under `parsed/`.
 
-def run_intake_parse(spark: SparkSession, landing: str, schema: StructType, codes: dict[str, list[int]],
-                     output: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Parse uploaded lines as they arrive: typed records and quarantined lines per batch."""
+    Every folder is written per batch id and overwritten on replay, so a restart never writes a
+    line twice. A header arrives once per file, so a pending line is resolved exactly once.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prepared = batch.withColumn("clean", intake.clean_line(F.col("line"))).withColumn(
-            "header", intake.clean_line(F.col("header_line"))
+        lines = batch.select("file_id", "line_no", "line")
+        new_headers = lines.where(F.col("line_no") == 1).select(
+            "file_id", intake.clean_line(F.col("line")).alias("header")
+        )
+        new_headers.write.mode("overwrite").parquet(f"{output}/headers/batch_id={batch_id}")
+        headers = spark.read.schema(HEADERS_SCHEMA).parquet(f"{output}/headers").drop("batch_id")
+
+        records = lines.where(F.col("line_no") > 1)
+        records.join(headers.select("file_id"), "file_id", "left_anti").write.mode("overwrite").parquet(
+            f"{output}/pending/batch_id={batch_id}"
+        )
+        waiting = (
+            spark.read.schema(PENDING_SCHEMA).parquet(f"{output}/pending")
+            .where(F.col("batch_id") < batch_id)
+            .drop("batch_id")
+            .join(new_headers.select("file_id"), "file_id", "left_semi")
         )
-        prepared = intake.with_header_positions(prepared).where(
+        matched = intake.with_header_positions(records.unionByName(waiting).join(headers, "file_id"))
+        matched = matched.withColumn("clean", intake.clean_line(F.col("line"))).where(
             ~intake.is_blank(F.col("clean")) & (F.col("clean") != F.col("header"))
         )
-        parsed = intake.parse_records(prepared, codes)
-        parsed.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        intake.parse_records(matched, codes).write.mode("overwrite").parquet(f"{output}/parsed/batch_id={batch_id}")
 
-    ship_package(spark)
-    stream = lines_with_headers(landing_stream(spark, landing, schema, files_per_batch).select(
-        "file_id", "line_no", "line"))
+    stream = landing_stream(spark, landing, schema, files_per_batch).select("file_id", "line_no", "line")
     run_to_completion(stream, output, checkpoint, writer=write)
 
 
 def read_intake(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
-    parsed = read_batches(spark, output)
+    parsed = read_batches(spark, f"{output}/parsed")
     valid = parsed.where(F.col("reason").isNull()).select(*intake.RECORD_COLUMNS)
     quarantine = parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
     return valid, quarantine

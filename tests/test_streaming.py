@@ -82,19 +82,21 @@ def test_intake_stream_waits_for_header(spark, scratch):
     record = "5,1,2,24,3,0,1200,1,3,2,3,1,2,4,36,3,2,1,4,1,1,1,ok"
     lines = spark.createDataFrame(
         [(1, "f.csv", 2, record), (1, "f.csv", 3, record.replace("5,", "6,", 1)), (1, "f.csv", 1, header),
-         (1, "f.csv", 4, "7,9")],
+         (1, "f.csv", 4, "7,9"), (2, "g.csv", 1, header), (2, "g.csv", 2, record.replace("5,", "8,", 1))],
         "file_id long, file_name string, line_no int, line string",
     )
     codes = {c: list(range(0, 11)) for c in intake.CODED_COLUMNS}
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    _land(lines.where("line_no > 1"), scratch, "a")
-    jobs.run_intake_parse(spark, f"{scratch}/landing/*", lines.schema, codes, out, ckpt)
-    _land(lines.where("line_no = 1"), scratch, "b")
-    jobs.run_intake_parse(spark, f"{scratch}/landing/*", lines.schema, codes, out, ckpt)
+    # File 1's records arrive over two runs before its header; file 2 arrives whole at once.
+    for name, cond in (("a", "file_id = 1 and line_no = 2"), ("b", "file_id = 1 and line_no in (3, 4) or file_id = 2"),
+                       ("c", "file_id = 1 and line_no = 1")):
+        _land(lines.where(cond), scratch, name)
+        jobs.run_intake_parse(spark, f"{scratch}/landing/*", lines.schema, codes, out, ckpt)
     valid, quarantine = jobs.read_intake(spark, out)
-    assert sorted((r["line_no"], r["application_id"]) for r in valid.collect()) == [(2, 5), (3, 6)]
+    assert sorted((r["file_id"], r["line_no"], r["application_id"]) for r in valid.collect()) == [
+        (1, 2, 5), (1, 3, 6), (2, 2, 8)]
     assert [(r["line_no"], r["reason"]) for r in quarantine.collect()] == [(4, "field_count")]
-    assert valid.where(F.col("remarks") == "ok").count() == 2
+    assert valid.where(F.col("remarks") == "ok").count() == 3
 
 
 def test_decision_monitor_keeps_very_late_decisions(spark, scratch):
