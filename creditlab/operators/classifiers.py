@@ -68,7 +68,9 @@ def class1_raw(column: str = "rawPrediction"):
 def stable_layout(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Hash-partition by key and sort within partitions: sampling inside tree learners then sees
     the same rows in the same order on every run, whatever the upstream shuffles did. The
-    partition count defaults to the session's shuffle partitions, sized to the data."""
+    partition count defaults to the session's shuffle partitions, sized to the data; it is
+    fixed rather than left to AQE, whose size-based merging would leave iterative learners with
+    too few tasks to keep the cluster busy."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, key).sortWithinPartitions(key)
 
