@@ -75,6 +75,12 @@ def test_outcome_merge_in_any_order(spark, scratch):
     cols = ["application_id", "creditability", "label_source", "last_recorded_at", "last_update_id"]
     assert sorted(merged.select(cols).collect()) == sorted(batch.select(cols).collect())
     assert merged.count() == 3
+    # Compacting writes a new version; compacting again over the same inputs changes nothing.
+    outcomes.intake_snapshot(apps).write.parquet(f"{scratch}/base")
+    first = jobs.compact_snapshot(spark, f"{scratch}/base", out, f"{scratch}/v1")
+    again = jobs.compact_snapshot(spark, f"{scratch}/base", out, f"{scratch}/v2")
+    assert sorted(first.select(cols).collect()) == sorted(again.select(cols).collect()) == sorted(
+        batch.select(cols).collect())
 
 
 def test_intake_stream_waits_for_header(spark, scratch):
