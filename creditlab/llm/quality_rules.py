@@ -81,7 +81,7 @@ def votes(m: Column) -> Column:
     variety = m["n_distinct_windows"] / F.greatest(m["n_windows"], F.lit(1))
     return F.array(
         _vote(share["n_symbols"] > 0.2),
-        _vote(capitals > 0.4),
+        _vote(capitals > 0.25),
         _vote(share["n_repeat_words"] > 0.4),
         _vote(share["n_dup_lines"] > 0.05),
         _vote((length < 2.5) | (length > 15)),
