@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlab.functions.columns import safe_ratio
+from creditlab.session import stored
 
 
 def cell_counts(pairs: DataFrame, groups: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """(groups..., label, prediction, n): pair counts per observed cell."""
-    return pairs.groupBy(*groups, F.col(label).cast("double").alias("label"),
-                         F.col(prediction).cast("double").alias("prediction")).agg(F.count(F.lit(1)).alias("n"))
+    """(groups..., label, prediction, n): pair counts per observed cell, computed and written once."""
+    return stored(pairs.groupBy(*groups, F.col(label).cast("double").alias("label"),
+                                F.col(prediction).cast("double").alias("prediction")).agg(F.count(F.lit(1)).alias("n")))
 
 
 def accuracy(cells: DataFrame, groups: list[str]) -> DataFrame:

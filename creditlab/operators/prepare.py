@@ -91,6 +91,18 @@ def with_split(df: DataFrame, key: str = "application_id") -> DataFrame:
     return df.withColumn("split", split).withColumn("inner", inner)
 
 
+def random_split(df: DataFrame, train_share: float = 0.7, seed: int = 42) -> DataFrame:
+    """`df` with a `split` of train or test drawn for each row by itself; no column need be a key.
+
+    Equal rows are counted and numbered, and values, number and seed decide, so the same input gives
+    the same split in any order and partitioning.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_copy", *df.columns), F.lit(1_000_000)) < int(train_share * 1_000_000)
+    return rows.select(*df.columns, F.when(drawn, "train").otherwise("test").alias("split"))
+
+
 def prepare_dataset(applications: DataFrame, code_book: DataFrame, spec: FeatureSpec = CREDIT_SPEC) -> DataFrame:
     """Usable rows with their split ('train'/'test') and inner split ('fit'/'validation')."""
     return with_split(usable_rows(applications, code_book, spec), spec.key)

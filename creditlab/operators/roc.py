@@ -11,9 +11,8 @@ ordered by score within each model would put a whole model into one task. Instea
 4. add a running sum inside each (group, range), whose size is about 1/bins of the distinct
    scores.
 
-The result is exact; the bins only decide how work is divided among tasks. That is why the cut
-points may come from any table with a similar score distribution (`cut_source`), for example a
-sample of the raw score log, which spares evaluating the pairs twice.
+The result is exact; the bins only decide how work is divided among tasks. The counts are written
+once, so the pairs behind them are evaluated once for the cuts, the totals and the ranks.
 """
 
 from __future__ import annotations
@@ -22,6 +21,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlab.session import stored
+
 DEFAULT_BINS = 1024
 
 
@@ -52,23 +53,21 @@ def _score_splits(source: DataFrame, bins: int) -> list[float]:
     return [float("-inf"), *inner, float("inf")]
 
 
-def with_bins(counts: DataFrame, bins: int, cut_source: DataFrame | None = None) -> DataFrame:
-    """Add an integer `bin` column: the score's range among approximate-quantile cuts, taken
-    from `cut_source` (a DataFrame with a `score` column) or from the counts themselves."""
-    splits = _score_splits(cut_source if cut_source is not None else counts, bins)
+def with_bins(counts: DataFrame, bins: int) -> DataFrame:
+    """Add an integer `bin` column: the score's range among approximate quantiles of the scores."""
+    splits = _score_splits(counts, bins)
     if len(splits) < 3:
         return counts.withColumn("bin", F.lit(0))
     bucketizer = Bucketizer(splits=splits, inputCol="score", outputCol="_bin", handleInvalid="keep")
     return bucketizer.transform(counts).withColumn("bin", F.col("_bin").cast("int")).drop("_bin")
 
 
-def ranked_counts(counts: DataFrame, groups: list[str], bins: int = DEFAULT_BINS,
-                  cut_source: DataFrame | None = None) -> DataFrame:
+def ranked_counts(counts: DataFrame, groups: list[str], bins: int = DEFAULT_BINS) -> DataFrame:
     """(groups..., score, pos, neg, pos_below, neg_below, total_pos, total_neg).
 
     pos_below / neg_below count pairs of the same group with a strictly smaller score.
     """
-    binned = with_bins(counts, bins, cut_source)
+    binned = with_bins(counts, bins)
     bin_totals = binned.groupBy(*groups, "bin").agg(F.sum("pos").alias("bin_pos"), F.sum("neg").alias("bin_neg"))
     by_group = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
     before = by_group.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -94,12 +93,12 @@ def ranked_counts(counts: DataFrame, groups: list[str], bins: int = DEFAULT_BINS
 
 
 def exact_auc(pairs: DataFrame, groups: list[str], score: str = "score", label: str = "label",
-              bins: int = DEFAULT_BINS, cut_source: DataFrame | None = None, weight: str | None = None) -> DataFrame:
+              bins: int = DEFAULT_BINS, weight: str | None = None) -> DataFrame:
     """(groups..., n, auc): P(score of a random positive > score of a random negative), ties half.
 
     auc is null when a group has pairs of one label only.
     """
-    ranked = ranked_counts(score_counts(pairs, groups, score, label, weight), groups, bins, cut_source)
+    ranked = ranked_counts(stored(score_counts(pairs, groups, score, label, weight)), groups, bins)
     wins = F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") * 0.5)
     agg = ranked.groupBy(*groups).agg(
         F.sum(wins).alias("_wins"), F.first("total_pos").alias("_p"), F.first("total_neg").alias("_n")
@@ -107,15 +106,15 @@ def exact_auc(pairs: DataFrame, groups: list[str], score: str = "score", label:
     return agg.select(
         *groups,
         (F.col("_p") + F.col("_n")).cast("bigint").alias("n"),
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("auc"),
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc"),
     )
 
 
 def roc_points(pairs: DataFrame, groups: list[str], score: str = "score", label: str = "label",
-               bins: int = DEFAULT_BINS, cut_source: DataFrame | None = None) -> DataFrame:
+               bins: int = DEFAULT_BINS) -> DataFrame:
     """(groups..., threshold, tpr, fpr) for every distinct score: shares of positives and
     negatives scored at or above the threshold; null when the group lacks that label."""
-    ranked = ranked_counts(score_counts(pairs, groups, score, label), groups, bins, cut_source)
+    ranked = ranked_counts(stored(score_counts(pairs, groups, score, label)), groups, bins)
     return ranked.select(
         *groups,
         F.col("score").alias("threshold"),
@@ -125,11 +124,11 @@ def roc_points(pairs: DataFrame, groups: list[str], score: str = "score", label:
 
 
 def binned_auc(pairs: DataFrame, groups: list[str], score: str = "score", label: str = "label",
-               bins: int = 1000, cut_source: DataFrame | None = None) -> DataFrame:
+               bins: int = 1000) -> DataFrame:
     """(groups..., n, auc) from at most `bins` score ranges; pairs in one range count as ties.
     Only the groups x bins totals table is ever ordered."""
-    counts = score_counts(pairs, groups, score, label)
-    binned = with_bins(counts, bins, cut_source)
+    counts = stored(score_counts(pairs, groups, score, label))
+    binned = with_bins(counts, bins)
     totals = binned.groupBy(*groups, "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     by_group = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
     before = by_group.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -145,5 +144,5 @@ def binned_auc(pairs: DataFrame, groups: list[str], score: str = "score", label:
     return agg.select(
         *groups,
         (F.col("_p") + F.col("_n")).cast("bigint").alias("n"),
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("auc"),
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc"),
     )

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlab.functions.bounded import collect_bounded
 from creditlab.functions.columns import month_of, normalized_model, safe_ratio
 from creditlab.operators import metrics, roc
 from creditlab.operators.dedupe import one_per_key
 from creditlab.operators.outcomes import current_labels
 from creditlab.plans.outcomes import CURRENT_LABEL_CTES
+from creditlab.session import stored
 from creditlab.sources import tables
 
 PAIRS_CTES = f"""
@@ -51,16 +51,6 @@ SELECT decision_id, model, prediction, label FROM pairs
 """
 
 
-# Share of the decision log sampled to place the score cuts of the AUC and ROC jobs. The cuts
-# only balance work between tasks; results do not depend on them.
-CUT_SAMPLE = 0.05
-
-
-def score_cut_source(spark: SparkSession, folder: str) -> DataFrame:
-    """A sample of logged scores (no join) from which the AUC and ROC jobs place their cuts."""
-    return tables.decision_log(spark, folder).select("score").sample(fraction=CUT_SAMPLE, seed=17)
-
-
 def prediction_label_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """(decision_id, model, prediction, label): the input of every decision metric."""
     return labelled_decisions(spark, folder).select("decision_id", "model", "prediction", "label")
@@ -168,12 +158,12 @@ FROM r GROUP BY model
 
 def area_under_roc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC AUC of each deployed model's score against the known label."""
-    return roc.exact_auc(labelled_decisions(spark, folder), ["model"], cut_source=score_cut_source(spark, folder))
+    return roc.exact_auc(labelled_decisions(spark, folder), ["model"])
 
 
 def binned_area_under_roc(spark: SparkSession, folder: str) -> DataFrame:
     """ROC AUC from at most 1000 score ranges, for logs too large to rank every score."""
-    return roc.binned_auc(labelled_decisions(spark, folder), ["model"], bins=1000, cut_source=score_cut_source(spark, folder))
+    return roc.binned_auc(labelled_decisions(spark, folder), ["model"], bins=1000)
 
 
 ROC_CURVE_SQL = f"""
@@ -193,7 +183,7 @@ FROM r
 
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's (fpr, tpr) at every distinct score threshold."""
-    return roc.roc_points(labelled_decisions(spark, folder), ["model"], cut_source=score_cut_source(spark, folder))
+    return roc.roc_points(labelled_decisions(spark, folder), ["model"])
 
 
 DECISION_LOG_EVALUATION_SQL = f"""
@@ -231,11 +221,11 @@ FROM m LEFT JOIN auc ON m.model = auc.model AND m.model_version = auc.model_vers
 def decision_log_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and version: accuracy, exact AUC, precision and recall of both classes."""
     groups = ["model", "model_version"]
-    # One aggregate of the joined pairs feeds both the counts and the AUC, so the join of the
-    # log with the labels is evaluated once; everything after it reads distinct scores.
-    cells = labelled_decisions(spark, folder).groupBy(*groups, "score", "prediction", "label").agg(
+    # One written aggregate of the joined pairs feeds both the counts and the AUC, so the join of
+    # the log with the labels runs once; everything after it reads distinct scores.
+    cells = stored(labelled_decisions(spark, folder).groupBy(*groups, "score", "prediction", "label").agg(
         F.count(F.lit(1)).alias("n")
-    )
+    ))
     pred1, act1 = F.col("prediction") == 1.0, F.col("label") == 1.0
     pred0, act0 = F.col("prediction") == 0.0, F.col("label") == 0.0
 
@@ -248,7 +238,7 @@ def decision_log_evaluation(spark: SparkSession, folder: str) -> DataFrame:
         n_where(pred1 & act1).alias("tp1"), n_where(pred1).alias("pred1"), n_where(act1).alias("act1"),
         n_where(pred0 & act0).alias("tp0"), n_where(pred0).alias("pred0"), n_where(act0).alias("act0"),
     )
-    auc = roc.exact_auc(cells, groups, weight="n", cut_source=score_cut_source(spark, folder)).select(*groups, "auc")
+    auc = roc.exact_auc(cells, groups, weight="n").select(*groups, "auc")
     return counts.join(auc, groups, "left").select(
         *groups,
         F.col("n").cast("bigint").alias("n"),
@@ -348,30 +338,17 @@ GROUP BY 1, 2
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How often two deployed models reach the same decision on the same application.
 
-    The decisions in force are pivoted to one row per application with one prediction column
-    per model (the model list is small and size-checked), then every pair of models is one
-    pair of aggregate expressions in a single pass. Nothing is paired row by row.
+    Each application's decisions in force, one per model, form a short list; only the pairs of
+    models that really share an application are made from it, and counted map-side.
     """
     latest = latest_decisions(tables.decision_log(spark, folder)).select("application_id", "model", "prediction")
-    models = sorted(r["model"] for r in collect_bounded(latest.select("model").distinct(), 1000, "models"))
-    wide = latest.groupBy("application_id").pivot("model", models).agg(F.first("prediction"))
-    pairs = [(a, b) for i, a in enumerate(models) for b in models[i + 1:]]
-    if not pairs:
-        return spark.createDataFrame([], "model_a string, model_b string, n_shared bigint, agreement double")
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        shared = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
-        aggs.append(F.count(F.when(shared, 1)).alias(f"n{k}"))
-        aggs.append(F.count(F.when(shared & (F.col(f"`{a}`") == F.col(f"`{b}`")), 1)).alias(f"s{k}"))
-    totals = wide.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), F.col(f"n{k}").alias("n_shared"),
-                 F.col(f"s{k}").alias("same"))
-        for k, (a, b) in enumerate(pairs)
-    ])
-    return (
-        totals.select(F.explode(rows).alias("p"))
-        .select("p.*")
-        .where(F.col("n_shared") > 0)
-        .select("model_a", "model_b", "n_shared", safe_ratio(F.col("same"), F.col("n_shared")).alias("agreement"))
+    decided = latest.groupBy("application_id").agg(
+        F.sort_array(F.collect_list(F.struct("model", "prediction"))).alias("decisions")
+    )
+    pairs = F.flatten(F.transform("decisions", lambda a, i: F.transform(
+        F.slice("decisions", i + 2, F.size("decisions")),
+        lambda b: F.struct(a["model"].alias("model_a"), b["model"].alias("model_b"), (a["prediction"] == b["prediction"]).alias("same")),
+    )))
+    return decided.select(F.inline(pairs)).groupBy("model_a", "model_b").agg(
+        F.count(F.lit(1)).alias("n_shared"), F.avg(F.when(F.col("same"), 1.0).otherwise(0.0)).alias("agreement")
     )

@@ -46,15 +46,14 @@ MISSING_VALUE_PROFILE_SQL = (
 
 def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per column of the distinct landed rows: nulls, NaN and blank strings."""
-    apps = tables.applications(spark, folder).dropDuplicates()
-    types = dict(apps.dtypes)
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for c in apps.columns:
-        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__null"))
-        if types[c] in ("double", "float"):
-            aggs.append(F.count(F.when(F.isnan(c), 1)).alias(f"{c}__nan"))
-        if types[c] == "string":
-            aggs.append(F.count(F.when(F.regexp_replace(F.col(c), r"\s", "") == "", 1)).alias(f"{c}__empty"))
+    landed = tables.applications(spark, folder)
+    types = dict(landed.dtypes)
+    flags = {f"{c}__null": F.col(c).isNull() for c in landed.columns}
+    flags |= {f"{c}__nan": F.isnan(c) for c in landed.columns if types[c] in ("double", "float")}
+    flags |= {f"{c}__empty": F.regexp_replace(F.col(c), r"\s", "") == "" for c in landed.columns if types[c] == "string"}
+    # Copies of an application are equal, so its key and flags stand for the whole row in the shuffle.
+    apps = landed.select("application_id", *(flag.alias(name) for name, flag in flags.items())).distinct()
+    aggs = [F.count(F.lit(1)).alias("n_rows"), *(F.count(F.when(F.col(name), 1)).alias(name) for name in flags)]
     wide = apps.agg(*aggs)
     zero = F.lit(0).cast("bigint")
     per_column = F.array(*[
@@ -65,7 +64,7 @@ def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
             (F.col(f"{c}__nan") if types[c] in ("double", "float") else zero).alias("n_nan"),
             (F.col(f"{c}__empty") if types[c] == "string" else zero).alias("n_empty"),
         )
-        for c in apps.columns
+        for c in landed.columns
     ])
     return wide.select(F.explode(per_column).alias("p")).select("p.*")
 
@@ -157,31 +156,9 @@ def approx_amount_percentiles(spark: SparkSession, folder: str, accuracy: int =
     return agg.select("purpose", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-# Below this many distinct applicants a branch is counted exactly: a sketch's error there is a
-# few collisions, which is already a large share of a small count.
-EXACT_BELOW = 10_000
-
-
-def approx_distinct_applicants(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Rows and distinct applicants per branch: a HyperLogLog++ sketch for large branches.
-
-    Branches the sketch puts below EXACT_BELOW are recounted exactly. That second pass shuffles
-    only the (branch, applicant) pairs of small branches, at most EXACT_BELOW per branch, so
-    every count is within a few percent while the large branches never shuffle their pairs.
-    """
-    apps = tables.applications(spark, folder)
-    sketched = apps.groupBy("branch_id").agg(
+def approx_distinct_applicants(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
+    """Rows and distinct applicants per branch, from one HyperLogLog sketch of 2^lg_config_k slots each."""
+    return tables.applications(spark, folder).groupBy("branch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("applicant_id", rsd).alias("sketch"),
-    )
-    small = sketched.where(F.col("sketch") < EXACT_BELOW).select("branch_id")
-    exact = (
-        apps.select("branch_id", "applicant_id")
-        .join(small, "branch_id", "left_semi")
-        .distinct()
-        .groupBy("branch_id")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return sketched.join(exact, "branch_id", "left").select(
-        "branch_id", "n_rows", F.coalesce(F.col("exact"), F.col("sketch")).cast("bigint").alias("approx_applicants")
+        F.hll_sketch_estimate(F.hll_sketch_agg("applicant_id", F.lit(lg_config_k))).alias("approx_applicants"),
     )

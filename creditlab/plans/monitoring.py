@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlab.functions.columns import month_of, normalized_model, safe_ratio
+from creditlab.operators import roc
 from creditlab.operators.dedupe import one_per_key
 from creditlab.plans.decisions import labelled_decisions
+from creditlab.session import stored
 from creditlab.sources import tables
 
 SCORE_DRIFT_BY_MONTH_SQL = """
@@ -43,23 +45,21 @@ CALIBRATION_BINS = 10
 def calibration_by_decile(spark: SparkSession, folder: str) -> DataFrame:
     """Per deployed model: mean score against the observed good-credit rate in score deciles.
 
-    Decile cuts come from one percentile sketch per model (9 numbers each); each pair finds its
-    decile by comparing its score with those cuts, so nothing is sorted.
+    Pairs are counted per model and distinct score before anything is ranked, so no task gathers a
+    model's decisions. Equal scores share the decile of the lowest rank among them.
     """
-    pairs = labelled_decisions(spark, folder).where(F.col("score").isNotNull())
-    probs = [i / CALIBRATION_BINS for i in range(1, CALIBRATION_BINS)]
-    cuts = pairs.groupBy("model").agg(F.percentile_approx("score", probs, 10_000).alias("cuts"))
-    # The cuts table has one row per model; AQE sees its real size after the aggregate runs and
-    # broadcasts it then, without an extra job to count it first.
-    binned = pairs.join(cuts, "model").withColumn(
-        "decile", F.size(F.filter("cuts", lambda c: c < F.col("score"))).cast("int") + 1
+    counts = stored(roc.score_counts(labelled_decisions(spark, folder), ["model"]))
+    n, below = F.col("pos") + F.col("neg"), F.col("pos_below") + F.col("neg_below")
+    total = F.col("total_pos") + F.col("total_neg")
+    ranked = roc.ranked_counts(counts, ["model"]).select(
+        "model", "score", "pos", n.alias("n"), (F.floor(below * CALIBRATION_BINS / total) + 1).cast("int").alias("decile")
     )
-    return binned.groupBy("model", "decile").agg(
-        F.count(F.lit(1)).alias("n"),
+    return ranked.groupBy("model", "decile").agg(
+        F.sum("n").alias("n"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
-        F.avg("score").alias("mean_score"),
-        F.avg(F.when(F.col("label") == 1.0, 1.0).otherwise(0.0)).alias("good_rate"),
+        (F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("mean_score"),
+        (F.sum("pos") / F.sum("n")).alias("good_rate"),
     )
 
 

@@ -88,6 +88,11 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.with_split(ids.withColumn("bucket", hash_bucket("application_id", SPLIT_SALT)))
 
 
+def split_without_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete rows without their key, each drawn into train or test by itself."""
+    return prepare.random_split(drop_incomplete_rows(spark, folder).drop("application_id"))
+
+
 PREPARE_DATASET_SQL = f"""
 WITH {PREPARED_CTES}
 SELECT * FROM prepared

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlab.functions.columns import hash_bucket, SPLIT_SALT, TRAIN_BUCKETS
 from creditlab.operators import pca
-from creditlab.plans.preparation import COMPLETE_ROWS_CTE, RAW_ORDER, complete_rows
+from creditlab.plans.preparation import BUCKET_42, COMPLETE_ROWS_CTE, RAW_ORDER, complete_rows
 from creditlab.sources import tables
 
 COMPONENTS = 3
@@ -75,6 +75,31 @@ def feature_covariance(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature_a string, feature_b string, covariance double, correlation double")
 
 
+FEATURE_COVARIANCE_BY_SPLIT_SQL = f"""
+WITH {COMPLETE_ROWS_CTE},
+v AS (SELECT *, CASE WHEN {BUCKET_42} < {TRAIN_BUCKETS} THEN 'train' ELSE 'test' END AS split FROM complete)
+""" + "\nUNION ALL\n".join(
+    f"SELECT split, '{a}' AS feature_a, '{b}' AS feature_b, covar_samp({a}::DOUBLE, {b}::DOUBLE) AS covariance FROM v GROUP BY split"
+    for a in RAW_ORDER
+    for b in RAW_ORDER
+)
+
+
+def feature_covariance_by_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample covariance of every ordered pair of raw predictors within train and within test rows."""
+    split = F.when(hash_bucket("application_id", SPLIT_SALT) < TRAIN_BUCKETS, "train").otherwise("test")
+    pairs = [(a, b) for i, a in enumerate(RAW_ORDER) for b in RAW_ORDER[i:]]
+    found = _complete(spark, folder).groupBy(split.alias("split")).agg(
+        *(F.covar_samp(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}") for a, b in pairs)
+    )
+    cells = [
+        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(f"{first}__{second}").alias("covariance"))
+        for first, second in pairs
+        for a, b in sorted({(first, second), (second, first)})
+    ]
+    return found.select("split", F.inline(F.array(*cells)))
+
+
 def embedding_vectors(spark: SparkSession, folder: str, dim: int = EMBEDDING_DIM) -> DataFrame:
     """Embeddings of exactly `dim` values, none null or NaN, as array<double>."""
     emb = tables.embeddings(spark, folder).select(F.col("embedding").cast("array<double>").alias("e"))

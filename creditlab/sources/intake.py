@@ -51,9 +51,12 @@ RECORD_COLUMNS = [
     "file_id", "line_no", "application_id", "creditability", *ATTRIBUTE_COLUMNS, "remarks",
 ]
 
+# Stands for a quoted comma while a line is split: a code point that is no character.
+MASK = "\uffff"
+
 # Regular expressions over field text.
-SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
 INTEGER = r"^[+-]?[0-9]+$"
 
 
@@ -63,9 +66,16 @@ def clean_line(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Split on commas outside double quotes; a plain split when the line has no quote."""
+    """Split on commas outside double quotes; a plain split when the line has no quote.
+
+    Every second piece between quotes is quoted text. Its commas are masked while the line is split,
+    which takes time in proportion to the line, however many quotes it has.
+    """
+    pieces = F.transform(F.split(line, '"', -1), lambda piece, i: F.when(
+        i % 2 == 1, F.replace(piece, F.lit(","), F.lit(MASK))).otherwise(piece))
+    masked = F.split(F.array_join(pieces, '"'), ",", -1)
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
-        F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
+        F.transform(masked, lambda field: F.replace(field, F.lit(MASK), F.lit(",")))
     )
 
 
@@ -115,8 +125,21 @@ def _nullable(raw: Column) -> Column:
     return F.when((t == "") | (t == "NA"), F.lit(None).cast("string")).otherwise(t)
 
 
-def _decimal(text: Column) -> Column:
-    return F.when(F.regexp_like(text, F.lit(NUMBER)), text.try_cast("decimal(38,9)"))
+def _number(text: Column) -> Column:
+    """A finite number, else null."""
+    value = F.when(F.regexp_like(text, F.lit(NUMBER)), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def _whole(text: Column) -> Column:
+    """A whole number that fits 64 bits, judged by its digits; else null.
+
+    Numbers with an exponent are whole if their value is, up to what a double holds exactly.
+    """
+    value = F.when(F.regexp_like(text, F.lit("[eE]")), _number(text))
+    return F.when(F.regexp_like(text, F.lit(WHOLE)), F.regexp_replace(text, r"\.0*$", "").try_cast("bigint")).when(
+        (value == F.floor(value)) & (F.abs(value) < 2.0**53), value.try_cast("bigint")
+    )
 
 
 def parse_records(with_header: DataFrame, codes: dict[str, list[int]]) -> DataFrame:
@@ -130,7 +153,7 @@ def parse_records(with_header: DataFrame, codes: dict[str, list[int]]) -> DataFr
     # Field-wise work is done once per field with array functions, not once per column.
     staged = with_header.withColumn("fields", split_fields(F.col("clean")))
     staged = staged.withColumn("_texts", F.transform("fields", _nullable))
-    staged = staged.withColumn("_nums", F.transform("_texts", _decimal))
+    staged = staged.withColumn("_wholes", F.transform("_texts", _whole))
 
     def pick(array: str, c: str) -> Column:
         position = F.col(f"pos_{c}")
@@ -140,7 +163,8 @@ def parse_records(with_header: DataFrame, codes: dict[str, list[int]]) -> DataFr
         "file_id", "line_no", "line", F.size("fields").alias("_n_fields"),
         pick("fields", "remarks").alias("_raw_remarks"),
         *[pick("_texts", c).alias(f"_txt_{c}") for c in columns],
-        *[pick("_nums", c).alias(f"_num_{c}") for c in columns if c != "remarks"],
+        *[pick("_wholes", c).alias(f"_num_{c}") for c in columns if c not in ("credit_amount", "remarks")],
+        _number(pick("_texts", "credit_amount")).alias("_num_credit_amount"),
     )
 
     def present(c):
@@ -149,19 +173,15 @@ def parse_records(with_header: DataFrame, codes: dict[str, list[int]]) -> DataFr
     def num(c):
         return F.col(f"_num_{c}")
 
-    def whole(c):
-        return num(c).isNotNull() & (num(c) == F.floor(num(c)))
-
-    bad_id = ~present("application_id") | ~whole("application_id") | num("application_id").try_cast("bigint").isNull()
+    bad_id = num("application_id").isNull()
     bad_label = present("creditability") & ~(num("creditability").isNotNull() & num("creditability").isin(0, 1))
     bad_code = F.lit(False)
     for c in CODED_COLUMNS:
-        listed = num(c).try_cast("int").isin(codes.get(c, []))
-        bad_code = bad_code | (present(c) & ~(whole(c) & listed))
+        bad_code = bad_code | (present(c) & ~(num(c).isNotNull() & num(c).isin(codes.get(c, []))))
     bad_number = F.lit(False)
     for c in MEASURE_COLUMNS:
-        ok = whole(c) if c in WHOLE_MEASURES else num(c).isNotNull()
-        bad_number = bad_number | (present(c) & ~ok)
+        fits = num(c).try_cast("int") if c in WHOLE_MEASURES else num(c)
+        bad_number = bad_number | (present(c) & fits.isNull())
     reason = (
         F.when(F.col("_n_fields") != FIELD_COUNT, F.lit("field_count"))
         .when(bad_id, F.lit("bad_id"))
@@ -171,11 +191,11 @@ def parse_records(with_header: DataFrame, codes: dict[str, list[int]]) -> DataFr
     )
     remarks = F.when(present("remarks"), unquote(F.col("_raw_remarks")))
     typed = {
-        "application_id": num("application_id").try_cast("bigint"),
+        "application_id": num("application_id"),
         "creditability": num("creditability").try_cast("int"),
         **{c: num(c).try_cast("int") for c in CODED_COLUMNS},
         "duration_months": num("duration_months").try_cast("int"),
-        "credit_amount": num("credit_amount").try_cast("double"),
+        "credit_amount": num("credit_amount"),
         "age_years": num("age_years").try_cast("int"),
         "remarks": remarks,
     }
@@ -186,23 +206,19 @@ def parse_records(with_header: DataFrame, codes: dict[str, list[int]]) -> DataFr
 
 
 def ingest(lines: DataFrame, codes: dict[str, list[int]], output: str) -> tuple[DataFrame, DataFrame]:
-    """Parse every line once and write (`output`/applications) the valid records typed as
-    applications and (`output`/quarantine) the failing lines with their first failed check.
+    """Parse and write every line once: the valid records typed as applications, and the failing
+    lines with their first failed check.
 
-    The parse itself is written once (`output`/parsed) and both tables are cut from it.
-    Filtering a lazy parse instead would let the optimizer copy the whole parse into each
-    filter, so every line would be split and converted once per table and per referenced column.
+    Both lie below `output`, in partitions by whether the line is valid, so reading one never reads
+    the other. Filtering a lazy parse instead would repeat the parse in each filter.
     """
-    spark = lines.sparkSession
-    parse_records(with_headers(lines), codes).write.mode("overwrite").parquet(f"{output}/parsed")
-    parsed = spark.read.parquet(f"{output}/parsed")
-    parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS).write.mode("overwrite").parquet(
-        f"{output}/applications"
+    parsed = parse_records(with_headers(lines), codes).withColumn("valid", F.col("reason").isNull())
+    parsed.write.mode("overwrite").partitionBy("valid").parquet(output)
+    written = lines.sparkSession.read.schema(parsed.schema).parquet(output)
+    return (
+        written.where("valid").select(*RECORD_COLUMNS),
+        written.where("not valid").select("file_id", "line_no", "line", "reason"),
     )
-    parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{output}/quarantine")
-    return spark.read.parquet(f"{output}/applications"), spark.read.parquet(f"{output}/quarantine")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

@@ -20,9 +20,10 @@ from creditlab.operators.prepare import CREDIT_SPEC, codes_listed, complete_cond
 from creditlab.sources import intake
 
 
-def landing_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Files landing in `path` as a stream, a bounded number of files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def landing_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Files landing in `path` as a stream; a micro-batch takes all new files unless their number is limited."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def _batch_writer(output: str):
@@ -75,8 +76,8 @@ def decision_monitor(decisions: DataFrame, late_delay: str | None = None) -> Dat
 
 
 def run_decision_monitor(spark: SparkSession, landing: str, schema: StructType, output: str, checkpoint: str,
-                         late_delay: str | None = None) -> None:
-    run_to_completion(decision_monitor(landing_stream(spark, landing, schema), late_delay), output, checkpoint,
+                         late_delay: str | None = None, files_per_batch: int | None = None) -> None:
+    run_to_completion(decision_monitor(landing_stream(spark, landing, schema, files_per_batch), late_delay), output, checkpoint,
                       mode="update")
 
 
@@ -99,8 +100,8 @@ def deduplicated(applications: DataFrame, horizon: str = "120 days") -> DataFram
 
 
 def run_dedupe(spark: SparkSession, landing: str, schema: StructType, output: str, checkpoint: str,
-               horizon: str = "120 days") -> None:
-    run_to_completion(deduplicated(landing_stream(spark, landing, schema), horizon), output, checkpoint)
+               horizon: str = "120 days", files_per_batch: int | None = None) -> None:
+    run_to_completion(deduplicated(landing_stream(spark, landing, schema, files_per_batch), horizon), output, checkpoint)
 
 
 def read_deduplicated(spark: SparkSession, output: str) -> DataFrame:
@@ -110,7 +111,8 @@ def read_deduplicated(spark: SparkSession, output: str) -> DataFrame:
 # ------------------------------------------------------------------ outcome merge
 
 
-def run_outcome_merge(spark: SparkSession, landing: str, schema: StructType, output: str, checkpoint: str) -> None:
+def run_outcome_merge(spark: SparkSession, landing: str, schema: StructType, output: str, checkpoint: str,
+                      files_per_batch: int | None = None) -> None:
     """Reduce each micro-batch of reports to the latest per application and store it.
 
     The stream is stateless: which report is latest is decided by an order-independent max when
@@ -123,7 +125,7 @@ def run_outcome_merge(spark: SparkSession, landing: str, schema: StructType, out
         )
         reduced.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    run_to_completion(landing_stream(spark, landing, schema), output, checkpoint, writer=write)
+    run_to_completion(landing_stream(spark, landing, schema, files_per_batch), output, checkpoint, writer=write)
 
 
 def merged_snapshot(spark: SparkSession, base_snapshot: DataFrame, output: str) -> DataFrame:
@@ -151,38 +153,47 @@ def usable_stream(applications: DataFrame, codes: dict[str, list[int]]) -> DataF
     return rows.where(complete_condition(["label", *spec.predictors], rows) & codes_listed(codes))
 
 
-def scored_stream(applications: DataFrame, model: PipelineModel, codes: dict[str, list[int]],
-                  horizon: str = "120 days") -> DataFrame:
-    """Usable arriving applications, each scored once by a fixed, previously saved model."""
-    unique = deduplicated(usable_stream(applications, codes), horizon)
-    scored = model.transform(unique).select("application_id", class1_probability().alias("probability"))
+def scored_stream(applications: DataFrame, model: PipelineModel, codes: dict[str, list[int]]) -> DataFrame:
+    """Usable arriving applications scored by a fixed, previously saved model, however late they are.
+
+    A re-delivered copy is scored again and gets the same score; `read_scores` keeps one.
+    """
+    scored = model.transform(usable_stream(applications, codes)).select(
+        "application_id", class1_probability().alias("probability")
+    )
     return scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
 
 
 def run_scoring(spark: SparkSession, landing: str, schema: StructType, model_path: str,
-                codes: dict[str, list[int]], output: str, checkpoint: str) -> None:
+                codes: dict[str, list[int]], output: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     model = PipelineModel.load(model_path)
-    run_to_completion(scored_stream(landing_stream(spark, landing, schema), model, codes), output, checkpoint)
+    arriving = landing_stream(spark, landing, schema, files_per_batch)
+    run_to_completion(scored_stream(arriving, model, codes), output, checkpoint)
+
+
+def read_scores(spark: SparkSession, output: str) -> DataFrame:
+    """One score per application."""
+    return read_batches(spark, output).drop("batch_id").dropDuplicates(["application_id"])
 
 
 # ------------------------------------------------------------------ CSV upload parsing
 
 HEADERS_SCHEMA = "file_id long, header string, batch_id long"
-PENDING_SCHEMA = "file_id long, line_no int, line string, batch_id long"
+PENDING_SCHEMA = "file_id long, line_no int, line string"
 
 
 def run_intake_parse(spark: SparkSession, landing: str, schema: StructType, codes: dict[str, list[int]],
-                     output: str, checkpoint: str, files_per_batch: int = 1) -> None:
+                     output: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Parse uploaded lines as they arrive, even when a record line comes before its header.
 
     Each micro-batch, in plain DataFrame joins (no per-file grouping, so one enormous file is
     spread over many tasks like any other lines):
 
     1. store the headers that arrived in this batch (one row per file) under `headers/`;
-    2. join this batch's record lines with all headers stored so far; lines whose header has not
-       arrived yet are stored under `pending/`;
-    3. lines stored as pending in earlier batches whose header arrived in this batch join too;
-    4. parse the joined lines and store valid records and quarantined lines under `parsed/`.
+    2. take this batch's record lines and those that the previous batch left waiting;
+    3. store the ones whose header has not arrived yet under `pending/`, the next batch's waiting
+       lines, so a line is read again only until its header is there;
+    4. parse the others and store valid records and quarantined lines under `parsed/`.
 
     Every folder is written per batch id and overwritten on replay, so a restart never writes a
     line twice. A header arrives once per file, so a pending line is resolved exactly once.
@@ -197,16 +208,13 @@ def run_intake_parse(spark: SparkSession, landing: str, schema: StructType, code
         headers = spark.read.schema(HEADERS_SCHEMA).parquet(f"{output}/headers").drop("batch_id")
 
         records = lines.where(F.col("line_no") > 1)
+        if batch_id:
+            waiting = spark.read.schema(PENDING_SCHEMA).parquet(f"{output}/pending/batch_id={batch_id - 1}")
+            records = records.unionByName(waiting)
         records.join(headers.select("file_id"), "file_id", "left_anti").write.mode("overwrite").parquet(
             f"{output}/pending/batch_id={batch_id}"
         )
-        waiting = (
-            spark.read.schema(PENDING_SCHEMA).parquet(f"{output}/pending")
-            .where(F.col("batch_id") < batch_id)
-            .drop("batch_id")
-            .join(new_headers.select("file_id"), "file_id", "left_semi")
-        )
-        matched = intake.with_header_positions(records.unionByName(waiting).join(headers, "file_id"))
+        matched = intake.with_header_positions(records.join(headers, "file_id"))
         matched = matched.withColumn("clean", intake.clean_line(F.col("line"))).where(
             ~intake.is_blank(F.col("clean")) & (F.col("clean") != F.col("header"))
         )

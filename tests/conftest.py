@@ -22,10 +22,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from creditlab.session import ensure_checkpoint_dir, local_session
+    from creditlab.session import local_session
 
     session = local_session(cores=8, shuffle_partitions=8, app="creditlab-tests")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="creditlab-ckpt-"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="creditlab-ckpt-"))
     yield session
     session.stop()
 

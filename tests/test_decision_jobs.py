@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from creditlab.plans import decisions
+from creditlab.operators import roc
+from creditlab.plans import decisions, landing
+from creditlab.sources import tables
 
 
 def test_binned_auc_close_to_exact(spark, medium_dir):
@@ -33,3 +36,20 @@ def test_report_cells_sum_to_pairs(spark, odd_dir):
     for model, n in counts.items():
         cells = [r["value"] for r in report if r["model"] == model and r["metric"] == "confusion"]
         assert sum(cells) == n
+
+
+@pytest.mark.parametrize("decisions_kept", [60, None])
+def test_binned_auc_is_close_to_exact(spark, small_dir, decisions_kept):
+    pairs = decisions.labelled_decisions(spark, small_dir)
+    if decisions_kept:
+        pairs = pairs.orderBy("decision_id").limit(decisions_kept)
+    exact = {r["model"]: r["auc"] for r in roc.exact_auc(pairs, ["model"]).collect()}
+    for row in roc.binned_auc(pairs, ["model"], bins=1000).collect():
+        assert row["auc"] == exact[row["model"]] or abs(row["auc"] - exact[row["model"]]) <= 0.01
+
+
+def test_distinct_applicants_within_five_percent(spark, medium_dir):
+    exact = tables.applications(spark, medium_dir).groupBy("branch_id").agg(F.countDistinct("applicant_id").alias("n"))
+    exact = {r["branch_id"]: r["n"] for r in exact.collect()}
+    for row in landing.approx_distinct_applicants(spark, medium_dir).collect():
+        assert abs(row["approx_applicants"] - exact[row["branch_id"]]) <= 0.05 * exact[row["branch_id"]]

@@ -6,6 +6,7 @@ import re
 from decimal import Decimal, InvalidOperation
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditlab.operators.prepare import valid_codes
 from creditlab.sources import intake, tables
@@ -236,3 +237,28 @@ def test_type_inference_widths(spark):
     df = spark.createDataFrame(rows, "file_id long, line_no int, line string")
     got = {r["column_name"]: r["inferred_type"] for r in intake.infer_column_types(df).collect()}
     assert got == {"a": "int", "b": "double", "c": "string", "d": "bigint", "e": "string"}
+
+
+def test_many_and_unclosed_quotes(spark):
+    doubled = 'a,"' + '""' * 100_000 + ',b",c'
+    unclosed = ",".join(["1"] * 22) + ',5" pipe'
+    df = spark.createDataFrame([(doubled,), (unclosed,)], "line string")
+    first, second = (r["f"] for r in df.select(intake.split_fields(F.col("line")).alias("f")).collect())
+    assert len(first) == 3 and first[2] == "c" and len(second) == 23 and second[22] == '5" pipe'
+
+
+def test_numbers_keep_their_value_or_are_rejected(spark, scratch):
+    """Duration, amount and age of a line that is otherwise valid."""
+    cases = {
+        ("24", "1e40", "36"): (24, 1e40), ("3000000000", "1", "36"): "bad_number", ("24.00000000001", "1", "36"): "bad_number",
+        ("24.0", "0.12345678901234", "36"): (24, 0.12345678901234), ("24", "1e999", "36"): "bad_number", ("2e1", "5", "36"): (20, 5.0),
+    }
+    fields = GOOD.split(",")
+    rows = [(1, 1, HEADER)]
+    for i, (duration, amount, age) in enumerate(cases):
+        fields[3], fields[6], fields[14] = duration, amount, age
+        rows.append((1, i + 2, ",".join(fields)))
+    valid, bad = _spark_parse(spark, scratch, rows, CODES)
+    for i, wanted in enumerate(cases.values()):
+        got = valid.get((1, i + 2))
+        assert (bad.get((1, i + 2)) if got is None else (got["duration_months"], got["credit_amount"])) == wanted

@@ -43,3 +43,11 @@ def test_scans_read_only_needed_columns(spark, small_dir, job):
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas
     assert all("remarks" not in line and "foreign_worker" not in line for line in schemas)
+
+
+@pytest.mark.parametrize("job", [decisions.evaluation_report, decisions.confusion_matrix, decisions.area_under_roc,
+                                 decisions.roc_curve, decisions.decision_log_evaluation])
+def test_metrics_are_derived_from_written_counts(spark, small_dir, job):
+    """The join of the log with the labels has run before, once; the result never repeats it."""
+    text = plan_text(job(spark, small_dir))
+    assert "decision_log" not in text and "outcome_updates" not in text

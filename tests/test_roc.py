@@ -62,3 +62,10 @@ def test_binned_auc_close_to_exact(scored):
     binned = {r["g"]: r["auc"] for r in roc.binned_auc(df, ["g"], bins=1000).collect()}
     for group in ("a", "b", "c"):
         assert abs(binned[group] - exact[group]) <= 0.01
+
+
+def test_counts_beyond_the_product_range(spark):
+    """Four billion pairs of each label, given as counts: their product exceeds 64 bits."""
+    rows = [("a", 0.2, 0, 4_000_000_000), ("a", 0.8, 1, 4_000_000_000)]
+    df = spark.createDataFrame(rows, "g string, score double, label int, n long")
+    assert roc.exact_auc(df, ["g"], weight="n").first()["auc"] == 1.0

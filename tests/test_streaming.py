@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from creditlab.operators import outcomes
-from creditlab.sources import intake
+from creditlab.operators.prepare import valid_codes
+from creditlab.plans import training
+from creditlab.sources import intake, tables
 from creditlab.streaming import jobs
 
 T0 = dt.datetime(2025, 3, 1, 10, 0)
@@ -118,3 +120,26 @@ def test_decision_monitor_keeps_very_late_decisions(spark, scratch):
     jobs.run_decision_monitor(spark, f"{scratch}/landing/*", df.schema, out, ckpt)
     got = {r["window_start"]: r["n"] for r in jobs.read_decision_monitor(spark, out).collect()}
     assert got == {T0 + dt.timedelta(days=200): 1, T0: 1}
+
+
+def test_waiting_lines_leave_once_their_header_is_there(spark, scratch):
+    header = ",".join(h for h, _ in intake.HEADER_COLUMNS)
+    lines = spark.createDataFrame([(1, 2, "7,9"), (1, 1, header), (2, 2, "8")], "file_id long, line_no int, line string")
+    for i, condition in enumerate(["line_no = 2 and file_id = 1", "line_no = 1", "file_id = 2"]):
+        _land(lines.where(condition), scratch, str(i))
+        jobs.run_intake_parse(spark, f"{scratch}/landing/*", lines.schema, {}, f"{scratch}/out", f"{scratch}/ckpt")
+    waiting = [spark.read.schema(jobs.PENDING_SCHEMA).parquet(f"{scratch}/out/pending/batch_id={i}").count() for i in range(3)]
+    assert waiting == [1, 0, 1]
+
+
+def test_an_application_that_arrives_very_late_is_scored(spark, small_dir, scratch):
+    apps = tables.applications(spark, small_dir)
+    codes = valid_codes(tables.code_book(spark, small_dir), ["account_balance", "payment_status", "sex_marital", "guarantors", "concurrent_credits"])
+    training.save_fit_model(spark, small_dir, f"{scratch}/model")
+    usable = jobs.usable_stream(apps, codes)
+    oldest = usable.orderBy("ingested_at").first()["application_id"]
+    for name, condition in (("a", F.col("application_id") != oldest), ("b", F.col("application_id") == oldest)):
+        _land(apps.where(condition), scratch, name)
+        jobs.run_scoring(spark, f"{scratch}/landing/*", apps.schema, f"{scratch}/model", codes, f"{scratch}/out", f"{scratch}/ckpt")
+    scored = sorted(r["application_id"] for r in jobs.read_scores(spark, f"{scratch}/out").collect())
+    assert scored == sorted(r["application_id"] for r in usable.select("application_id").distinct().collect())
