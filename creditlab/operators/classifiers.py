@@ -109,11 +109,13 @@ def prepare_features(prepared: DataFrame, spec: FeatureSpec = CREDIT_SPEC) -> Pr
 
     The deduplicated, split rows are persisted once in a stable layout; the encoder's one
     aggregate and the feature transform both read that copy, so the input is scanned and
-    shuffled once. The narrower feature rows then replace it in the cache.
+    shuffled once. Six columns, without the raw predictors, then replace it in the cache.
     """
     layout = stable_layout(prepared, spec.key).persist(StorageLevel.MEMORY_AND_DISK)
     feature_model = standard_chain(spec).build().fit(layout.where(F.col("split") == "train"))
-    rows = feature_model.transform(layout).withColumn("label_d", F.col("label").cast("double"))
+    rows = feature_model.transform(layout).select(
+        spec.key, "label", F.col("label").cast("double").alias("label_d"), "split", "inner", "features"
+    )
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     rows.count()
     layout.unpersist()
@@ -126,7 +128,7 @@ def grid_values(grid: DataFrame, model: str) -> list[tuple[int, float]]:
     return sorted((int(r["position"]), float(r["value"])) for r in rows)
 
 
-def fit_all(estimators: list, data: DataFrame, parallelism: int = 8) -> list:
+def fit_all(estimators: list, data: DataFrame, parallelism: int = 4) -> list:
     """Fit independent candidates concurrently; each fit is itself a distributed job."""
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(estimators)))) as pool:
         return list(pool.map(lambda est: est.fit(data), estimators))
@@ -140,7 +142,7 @@ class Tuned:
 
 
 def holdout_search(features: PreparedFeatures, candidates: list[tuple[int, float]], make_estimator,
-                   score, parallelism: int = 8) -> Tuned:
+                   score, parallelism: int = 4) -> Tuned:
     """Fit each candidate on fit rows, score validation rows, pick the best by exact AUC.
 
     The highest AUC wins, the smallest grid position on ties. The AUC table has one row per
