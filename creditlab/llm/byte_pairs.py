@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from creditlab.llm.batches import Recent, importable, map_texts
 from creditlab.llm.pretokens import split
 
-# Encoded pre-tokens that a worker keeps for later texts; it sets the speed only.
-CACHE_ENTRIES = 600_000
+# Encoded pre-tokens and ranks of pairs that a worker keeps for later texts; they set the speed only.
+CACHE_ENTRIES, PAIR_ENTRIES = 300_000, 150_000
 
 # Pre-tokens merged together; more would leave the processor's caches.
 BLOCK = 4_000
@@ -47,7 +47,7 @@ class PairRanks(dict):
         rank = NO_PAIR
         if left >= 0 <= right:
             rank = self.ranks.get(self.spelled[left] + self.spelled[right], NO_PAIR)
-        if len(self) < CACHE_ENTRIES:
+        if len(self) < PAIR_ENTRIES:
             self[pair] = rank
         return rank
 
