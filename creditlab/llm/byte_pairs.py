@@ -20,7 +20,7 @@ from creditlab.llm.batches import Recent, importable, map_texts
 from creditlab.llm.pretokens import split
 
 # Encoded pre-tokens and ranks of pairs that a worker keeps for later texts; they set the speed only.
-CACHE_ENTRIES, PAIR_ENTRIES = 300_000, 150_000
+CACHE_ENTRIES, PAIR_ENTRIES = 450_000, 300_000
 
 # Pre-tokens merged together; more would leave the processor's caches.
 BLOCK = 4_000
