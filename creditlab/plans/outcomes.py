@@ -93,7 +93,7 @@ def labelled_snapshot_from_intake(applications: DataFrame) -> DataFrame:
 
 def write_snapshot(snapshot: DataFrame, path: str) -> None:
     """Store a snapshot (with its tie-break column) as Parquet."""
-    snapshot.write.mode("overwrite").parquet(path)
+    snapshot.write.parquet(path)
 
 
 def merge_into_snapshot(spark: SparkSession, snapshot_path: str, reports: DataFrame, output_path: str) -> DataFrame:
@@ -104,7 +104,7 @@ def merge_into_snapshot(spark: SparkSession, snapshot_path: str, reports: DataFr
     """
     stored = spark.read.parquet(snapshot_path)
     merged = ops.merge_reports(stored, reports)
-    merged.write.mode("overwrite").parquet(output_path)
+    merged.write.parquet(output_path)
     return spark.read.parquet(output_path)
 
 

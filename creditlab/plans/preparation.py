@@ -273,10 +273,10 @@ FROM complete
 RAW_ORDER = [*CODED, *MEASURES]
 
 
-def complete_rows(applications: DataFrame) -> DataFrame:
-    """Distinct rows with a label and all eight predictors present; codes are not checked."""
-    selected = one_per_key(prepare.select_label_features(applications))
-    return selected.where(prepare.complete_condition(["label", *RAW_ORDER], selected)).drop("label")
+def complete_rows(applications: DataFrame, spec: prepare.FeatureSpec = CREDIT_SPEC) -> DataFrame:
+    """Distinct rows with a label and all predictors present; codes are not checked."""
+    selected = one_per_key(prepare.select_label_features(applications, spec), spec.key)
+    return selected.where(prepare.complete_condition(["label", *spec.predictors], selected)).drop("label")
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlab.functions.columns import hash_bucket, SPLIT_SALT, TRAIN_BUCKETS
 from creditlab.operators import pca
+from creditlab.operators.prepare import CREDIT_SPEC, FeatureSpec
 from creditlab.plans.preparation import BUCKET_42, COMPLETE_ROWS_CTE, RAW_ORDER, complete_rows
 from creditlab.sources import tables
 
@@ -29,11 +30,16 @@ def pca_fit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "component int, feature string, loading double, explained_variance double")
 
 
+def principal_projection(applications: DataFrame, spec: FeatureSpec = CREDIT_SPEC) -> DataFrame:
+    """Complete rows of any table that `spec` describes, projected (uncentred) onto the three
+    leading axes of its predictors."""
+    rows = complete_rows(applications, spec)
+    return pca.project(rows, pca.fit_axes(rows, spec.predictors, COMPONENTS), spec.key)
+
+
 def pca_workflow(spark: SparkSession, folder: str) -> DataFrame:
     """Every complete application projected (uncentred) onto the three leading axes."""
-    rows = _complete(spark, folder)
-    axes = pca.fit_axes(rows, RAW_ORDER, COMPONENTS)
-    return pca.project(rows, axes, "application_id")
+    return principal_projection(tables.applications(spark, folder))
 
 
 def pca_project(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,14 @@ from creditlab.operators import classifiers as clf
 from creditlab.operators import metrics
 from creditlab.operators.dedupe import one_per_key
 from creditlab.operators.features import standard_chain, CodeIndicatorModel
-from creditlab.operators.prepare import CREDIT_SPEC, codes_listed, complete_condition, valid_codes
+from creditlab.operators.prepare import (
+    CREDIT_SPEC, FeatureSpec, codes_listed, complete_condition, prepare_dataset, valid_codes,
+)
+from creditlab.plans.intake import ingest_uploads
 from creditlab.plans.preparation import prepared_rows
-from creditlab.session import new_work_dir, shared_dir
+from creditlab.plans.projection import principal_projection
+from creditlab.session import new_work_dir, shared_dir, stored
+from creditlab.sources.intake import last_records
 from creditlab.sources import tables
 
 FIT_REG_PARAM = 0.01
@@ -62,7 +68,7 @@ def save_fit_model(spark: SparkSession, folder: str, path: str):
     model = standard_chain(CREDIT_SPEC).then(clf.logistic(FIT_REG_PARAM)).build().fit(
         prepared.where(F.col("split") == "train")
     )
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return model
 
 
@@ -81,6 +87,27 @@ def logistic_candidates(spark: SparkSession, folder: str) -> list[tuple[int, flo
     return clf.grid_values(tables.tuning_grid(spark, folder), "logistic_regression")
 
 
+def tuned_logistic(features: clf.PreparedFeatures, grid: DataFrame):
+    """The logistic model refitted on all train rows with the regParam that won the hold-out."""
+    candidates = clf.grid_values(grid, "logistic_regression")
+    tuned = clf.holdout_search(features, candidates, clf.logistic, clf.class1_probability())
+    return clf.logistic(tuned.value).fit(features.split("train"))
+
+
+def tuned_tree(features: clf.PreparedFeatures, grid: DataFrame):
+    """The tree refitted on all train rows with the maxDepth that won the hold-out."""
+    tuned = clf.holdout_search(features, clf.grid_values(grid, "decision_tree"), clf.decision_tree, clf.class1_raw())
+    return clf.decision_tree(int(tuned.value)).fit(features.split("train"))
+
+
+def default_forest(features: clf.PreparedFeatures, grid: DataFrame):
+    """The default forest fitted on all train rows; it takes nothing from the grid."""
+    return clf.train_forest(features)
+
+
+CLASSIFIERS = {"logistic_regression": tuned_logistic, "decision_tree": tuned_tree, "random_forest": default_forest}
+
+
 def holdout_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Validation AUC of every regParam candidate, fitted on fit rows, and the one to refit."""
     features = _features(spark, folder)
@@ -176,7 +203,7 @@ def score_pending_applications(spark: SparkSession, folder: str, output: str | N
             "application_id", "probability", "prediction", F.lit(run.reg_param).alias("reg_param")
         )
         target = output or new_work_dir(spark, "pending-scores")
-        scored.write.mode("overwrite").parquet(target)
+        scored.write.parquet(target)
     finally:
         run.features.release()
     return spark.read.parquet(target)
@@ -328,39 +355,58 @@ def compose_stages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def model_comparison(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Evaluate all three classifiers on one shared preparation and split, then project with PCA.
+def train_and_score(applications: DataFrame, code_book: DataFrame, grid: DataFrame, classifiers: list[str],
+                    spec: FeatureSpec = CREDIT_SPEC) -> DataFrame:
+    """Test rows of any table that `spec` describes, scored by each of the named `CLASSIFIERS`.
 
-    Writes the report and the PCA projection as tables under `output` (or a fresh folder under
-    the shared checkpoint folder) and returns the report read back.
+    All share one preparation and split. Columns: model, the key, label, probability, prediction.
     """
-    from creditlab.plans.projection import pca_workflow
-    features = _features(spark, folder)
+    shared_dir(applications.sparkSession)  # deep trees checkpoint their node ids there
+    features = clf.prepare_features(prepare_dataset(applications, code_book, spec), spec)
     try:
-        # The three model families are independent jobs over the same cached rows; submitting
-        # them together keeps the cluster busy while one of them is between iterations.
-        def logistic_family():
-            tuned = clf.holdout_search(features, logistic_candidates(spark, folder), clf.logistic,
-                                       clf.class1_probability())
-            return clf.logistic(tuned.value).fit(features.split("train"))
-
-        def tree_family():
-            tuned = clf.holdout_search(features, tree_candidates(spark, folder), clf.decision_tree, clf.class1_raw())
-            return clf.decision_tree(int(tuned.value)).fit(features.split("train"))
-
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            futures = [pool.submit(logistic_family), pool.submit(tree_family), pool.submit(clf.train_forest, features)]
-            lr, dt, rf = (f.result() for f in futures)
-        test = features.split("test")
-        scored = (
-            clf.scored_rows(lr, test).select(F.lit("logistic_regression").alias("model"), "label", "prediction")
-            .unionByName(dt.transform(test).select(F.lit("decision_tree").alias("model"), "label", "prediction"))
-            .unionByName(clf.scored_rows(rf, test).select(F.lit("random_forest").alias("model"), "label", "prediction"))
-        )
-        result = metrics.evaluation_report(metrics.cell_counts(scored, ["model"]), ["model"])
-        target = output or new_work_dir(spark, "model-comparison")
-        result.write.mode("overwrite").parquet(f"{target}/report")
+        # The families are independent jobs over the same cached rows; submitting them together
+        # keeps the cluster busy while one of them is between iterations.
+        with ThreadPoolExecutor(max_workers=len(classifiers)) as pool:
+            models = list(pool.map(lambda name: CLASSIFIERS[name](features, grid), classifiers))
+        parts = [
+            clf.scored_rows(model, features.split("test"), spec.key).select(F.lit(name).alias("model"), "*")
+            for name, model in zip(classifiers, models)
+        ]
+        return stored(reduce(DataFrame.unionByName, parts), "test-scores")
     finally:
         features.release()
-    pca_workflow(spark, folder).write.mode("overwrite").parquet(f"{target}/pca_projection")
-    return spark.read.parquet(f"{target}/report")
+
+
+def compare_models(applications: DataFrame, code_book: DataFrame, grid: DataFrame, output: str,
+                   spec: FeatureSpec = CREDIT_SPEC) -> DataFrame:
+    """Evaluate all three classifiers on any table that `spec` describes, then project it with PCA.
+
+    Writes the tables `report` and `pca_projection` under `output` and returns the report.
+    """
+    scored = train_and_score(applications, code_book, grid, list(CLASSIFIERS), spec)
+    result = metrics.evaluation_report(metrics.cell_counts(scored, ["model"]), ["model"])
+    result.write.parquet(f"{output}/report")
+    principal_projection(applications, spec).write.parquet(f"{output}/pca_projection")
+    return applications.sparkSession.read.parquet(f"{output}/report")
+
+
+def model_comparison(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Evaluate all three classifiers on the landed applications and project them with PCA; the
+    tables go to `output`, or a fresh folder under the shared checkpoint folder."""
+    return compare_models(
+        tables.applications(spark, folder), tables.code_book(spark, folder), tables.tuning_grid(spark, folder),
+        output or new_work_dir(spark, "model-comparison"),
+    )
+
+
+def csv_to_model_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The same run on uploaded CSV lines: parse them, quarantine the invalid ones, keep each
+    application's last record, then evaluate the classifiers and project with PCA.
+
+    `output` receives the tables `intake` (valid and quarantined lines), `report` and `pca_projection`.
+    """
+    target = output or new_work_dir(spark, "csv-report")
+    records, _ = ingest_uploads(spark, folder, f"{target}/intake")
+    return compare_models(
+        last_records(records), tables.code_book(spark, folder), tables.tuning_grid(spark, folder), target
+    )

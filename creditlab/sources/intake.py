@@ -213,7 +213,7 @@ def ingest(lines: DataFrame, codes: dict[str, list[int]], output: str) -> tuple[
     the other. Filtering a lazy parse instead would repeat the parse in each filter.
     """
     parsed = parse_records(with_headers(lines), codes).withColumn("valid", F.col("reason").isNull())
-    parsed.write.mode("overwrite").partitionBy("valid").parquet(output)
+    parsed.write.partitionBy("valid").parquet(output)
     written = lines.sparkSession.read.schema(parsed.schema).parquet(output)
     return (
         written.where("valid").select(*RECORD_COLUMNS),
@@ -221,6 +221,14 @@ def ingest(lines: DataFrame, codes: dict[str, list[int]], output: str) -> tuple[
     )
 
 
+def last_records(records: DataFrame) -> DataFrame:
+    """One record per application: that of the largest file_id, then the largest line_no, whether
+    complete or not. A max over a struct, combined map-side."""
+    others = [c for c in records.columns if c not in ("application_id", "file_id", "line_no")]
+    last = records.groupBy("application_id").agg(F.max(F.struct("file_id", "line_no", *others)).alias("last"))
+    return last.select("application_id", "last.*")
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """(column_name, inferred_type, non_null): one type per header name across all files.
 

@@ -25,7 +25,7 @@ APPLICATION_COLUMNS = [
     "occupation", "dependents", "telephone", "foreign_worker", "remarks",
 ]
 
-# The 21 attribute columns of an application, in table order.
+# The 20 attribute columns of an application, in table order.
 ATTRIBUTE_COLUMNS = APPLICATION_COLUMNS[6:26]
 
 

@@ -137,10 +137,9 @@ def merged_snapshot(spark: SparkSession, base_snapshot: DataFrame, output: str)
 def compact_snapshot(spark: SparkSession, base_path: str, output: str, target: str) -> DataFrame:
     """Write the merged snapshot as a new table version at `target` (the next base) and read it.
 
-    Readers keep using the previous version until they switch, and rerunning the compaction over
-    the same inputs writes the same table.
+    Readers keep using the previous version until they switch. An existing `target` is an error.
     """
-    merged_snapshot(spark, spark.read.parquet(base_path), output).write.mode("overwrite").parquet(target)
+    merged_snapshot(spark, spark.read.parquet(base_path), output).write.parquet(target)
     return spark.read.parquet(target)
 
 
