@@ -111,12 +111,12 @@ def is_random(word: str, ratios: dict[tuple[str, str], float]) -> bool:
 
 
 def all_spans(text: str, ratios: dict[tuple[str, str], float]) -> list[tuple[int, int, int]]:
-    """The known spans, and random strings that touch none of them."""
+    """The known spans, and random strings in the text between them."""
     known = known_spans(text)
-    more = [
-        (m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-        if is_random(m[0], ratios) and not any(start < m.end() and m.start() < end for start, _, end in known)
-    ]
+    more, at = [], 0
+    for start, _, end in [*known, (len(text), 3, len(text))]:
+        more += [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text, at, start) if is_random(m[0], ratios)]
+        at = max(at, end)
     return sorted(known + more)
 
 

@@ -37,6 +37,14 @@ def test_models_tell_new_random_strings_from_words(spark, small_dir, medium_dir)
     assert words and sum(secrets.is_random(each, ratios) for each in words) <= 0.02 * len(words)
 
 
+def test_random_strings_beside_known_forms_are_found(spark, small_dir):
+    ratios = secrets.train(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    number, rest = "1234567890123456789", "Zq7RkX2vTb9LmW4sYp8JhN3cGd6FxV5uKe1QzA0t"  # made up for this test
+    assert secrets.all_spans(f"see {number}-{rest} now", ratios) == [(4, 2, 23), (23, 3, 64)]
+    assert secrets.all_spans(f"see {rest}/{number}/{rest} now", ratios) == [(4, 3, 45), (45, 2, 64), (64, 3, 105)]
+    assert secrets.all_spans(f"see {number}-ordinary-words-follow now", ratios) == [(4, 2, 23)]
+
+
 def test_masked_texts_hold_no_secret(spark):
     docs = documents(spark, [*SECRETS, *odd_texts()])
     masked = secrets.mask_secrets(docs)
