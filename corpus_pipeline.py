@@ -16,10 +16,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the least key."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """One document of each group of near-duplicates: the one with the least key.
+
+    Rows are told apart by a number of their own, so of rows with one key only the first stays. Null
+    keys come last.
+    """
+    folder = new_work_dir(spark, "numbered")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    docs.select(order.alias("row"), F.struct("*").alias("document")).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = simhash.near_duplicates(numbered.select("row", "document.text"), shingle=4, max_bits=4, key="row")
+    kept = groups.where(F.col("row") == F.col("component_id")).select("row.number")
+    return numbered.join(kept, F.col("row.number") == F.col("number"), "left_semi").select("document.*")
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
