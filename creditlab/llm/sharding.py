@@ -36,17 +36,19 @@ def write_shards(
     """Write all records, shuffled, below `path` (else the shared folder), and return them as read back.
 
     Columns: `record` with all columns of the document, `shard`, `bucket` and `place`, the record's
-    position in its bucket. Records with one key share a shard, null keys too; exact repeats share a
-    bucket as well.
+    position in its bucket. Records with one key share a shard, null keys too. Rows are dealt to its
+    buckets by their place in `docs`, so that exact repeats spread as well; `docs` must therefore give
+    its rows in the same order when a part is read again, as tables of files do.
     """
     path = path or f"{new_work_dir(docs.sparkSession, 'shards')}/records"
-    total = docs.agg(F.sum(record_size(F.col(text)))).first()[0] or 0
-    buckets = max(1, -(-total // (shards * BUCKET_BYTES)))
+    sizes = docs.groupBy(shard_of(F.col(key), shards, seed).alias("shard")).agg(F.sum(record_size(F.col(text))).alias("size"))
+    largest = sizes.agg(F.max("size")).first()[0] or 0
+    buckets = max(1, -(-largest // BUCKET_BYTES))
     record = F.struct(*(F.col(f"`{name}`") for name in docs.columns))
     dealt = docs.select(
         record.alias("record"),
         shard_of(F.col(key), shards, seed).alias("shard"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(buckets)).cast("int").alias("bucket"),
+        F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), F.lit(buckets)).cast("int").alias("bucket"),
     )
     gathered = dealt.groupBy("shard", "bucket").agg(F.sort_array(F.collect_list("record")).alias("records"))
     shuffled = gathered.select("shard", "bucket", F.expr(f"shuffle(records, {int(seed)})").alias("records"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from creditlab.llm import sharding
 from rows import documents, odd_texts, sentence
 
@@ -28,6 +30,17 @@ def test_every_record_has_one_place(spark, monkeypatch):
         assert [key for _, key in each] != sorted(key for _, key in each)
 
 
+def test_a_row_repeated_very_often_spreads_over_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "BUCKET_BYTES", 20_000)
+    draw = random.Random(11)
+    docs = documents(spark, [sentence(draw, 50) for _ in range(600)])
+    docs = docs.union(docs.where("doc_id = 9").crossJoin(spark.range(600).select()))
+    written = sharding.write_shards(docs, 4)
+    sizes = written.groupBy("shard", "bucket").agg(F.sum(sharding.record_size(F.col("record.text"))).alias("size")).collect()
+    assert written.count() == 1_200
+    assert max(row.size for row in sizes) < 2 * sharding.BUCKET_BYTES
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     keys = spark.range(5_000).select("id", sharding.shard_of("id", 6, 1).alias("old"), sharding.shard_of("id", 7, 1).alias("new"))
     rows = keys.collect()
