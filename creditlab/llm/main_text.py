@@ -1,9 +1,10 @@
 """Extracts the main text of web pages from parser events.
 
 A page becomes a list of lines, one per block of text. Each has a ratio of text to tags, smoothed
-over its neighbours; lines above the page's threshold are content. The region (article, main part or
-body) that holds most of that content is the main text; blocks named as something else in it, such
-as adverts and comments, are left out.
+over its neighbours; lines above the page's threshold are content. A region is an article or main
+part with all that is nested in it. The regions with content are the main text, or the whole body if
+most of the content lies outside them; blocks named as something else, such as adverts and comments,
+are left out.
 """
 
 from __future__ import annotations
@@ -80,12 +81,12 @@ class Lines(HTMLParser):
         _, out, region = self.open[-1] if self.open else ("", False, 0)
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         marked = tag not in ("html", "body") and bool(named) and MARKED.search(named) is not None
-        if tag in REGIONS:
+        if tag in REGIONS and not region:
             self.regions += 1
-        inner = self.regions if tag in REGIONS else region
+            region = self.regions
         if tag in INLINE and marked and not out:
             self.end_line()
-        self.open.append((tag, out or marked or tag in ASIDE or (tag == "header" and not region), inner))
+        self.open.append((tag, out or marked or tag in ASIDE or (tag == "header" and not region), region))
 
     def handle_endtag(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
@@ -122,10 +123,12 @@ def main_text(html: str) -> str:
     if not content.any():
         return ""
     regions = np.array([region for *_, region in page.lines])
-    best = int(np.argmax(np.bincount(regions[content], sizes[content])))
-    chosen = (regions == best) & (sizes > 0)
-    if best == 0:  # nothing marks where the text begins and ends, so content lines do
-        at = np.flatnonzero(content & chosen)
+    inside = regions > 0
+    if sizes[content & inside].sum() > sizes[content & ~inside].sum():
+        chosen = np.isin(regions, regions[content & inside]) & (sizes > 0)
+    else:  # nothing marks where the text begins and ends, so content lines do
+        at = np.flatnonzero(content)
+        chosen = sizes > 0
         chosen[: at[0]] = chosen[at[-1] + 1 :] = False
     return "\n".join(line[0] for line, keep in zip(page.lines, chosen) if keep)
 

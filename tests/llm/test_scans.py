@@ -56,12 +56,16 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
 <nav><ul><li><a href="/a">Menu</a></li></ul></nav><div class="ad">Buy this fine thing today.</div><article><h1>Head &amp; line</h1>
 <p><b>First   words of a text that is long enough to count.<br><p>Short.<p>More words &eacute; here,
 over two lines.<div class="comments"><p>A reader writes this.</div></article><aside>Other news</aside><footer>&copy; us</footer>"""
+LONG = "A sentence that is long enough to count as content of the page."
 
 
 @pytest.mark.parametrize("html, text", [
     (PAGE, "Head & line\nFirst words of a text that is long enough to count.\nShort.\nMore words é here, over two lines."),
     ("", ""), ("<article></article>", ""), ("just text", "just text"), ("<nav>menu</nav>", ""),
     ("<div><p>" + "word " * 40 + "<p>Brief.<p>" + "word " * 40 + "</div><form>Name</form>", " ".join(["word"] * 40) + "\nBrief.\n" + " ".join(["word"] * 40)),
+    (f"<nav>menu</nav><main><h1>Title</h1><p>Lead</p><article><p>{LONG}</article></main>", f"Title\nLead\n{LONG}"),
+    (f"<article><p>{LONG}</article><article><p>Then {LONG}</article><article class=related><p>{LONG}</article>", f"{LONG}\nThen {LONG}"),
+    (f"<p>{LONG}<p>{LONG}<article><p>{LONG}</article><p>{LONG}", "\n".join([LONG] * 4)),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
