@@ -11,12 +11,12 @@ import random
 import re
 import string
 from collections import Counter
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from creditlab.llm.batches import importable, map_texts, replace_texts, some_rows
+from creditlab.llm.batches import importable, map_texts, replace_texts
 
 # Known forms, in the order in which spans with one start are listed.
 ASSIGN = re.compile(
@@ -32,8 +32,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 WORD = re.compile(r"[A-Za-z0-9+/_=-]{2,}")
 SYMBOLS = string.ascii_letters + string.digits + "+/_=-"
 
-# Documents whose words train the model of ordinary strings, and random strings for the other one.
-TRAINING_ROWS = 2_000
+# Random strings that train the model of secrets.
 RANDOM_STRINGS = 5_000
 
 # How much likelier a secret is as a random string: e to this power.
@@ -86,23 +85,22 @@ def log_ratios(secret: Counter, ordinary: Counter) -> dict[tuple[str, str], floa
 
 
 def train(docs: DataFrame, text: str = "text") -> dict[tuple[str, str], float]:
-    """Log ratios from generated secrets and the words of about TRAINING_ROWS documents.
+    """Log ratios from generated secrets and the words of all documents.
 
-    Known secrets in those documents are left out. Only counts of character pairs leave the executors.
+    Known secrets in the documents are left out. Only counts of character pairs leave the executors.
     """
 
     def run(parts):
+        counts: Counter = Counter()
         for part in parts:
-            counts: Counter = Counter()
             for each in part.column(0).to_pylist():
                 for start, _, end in reversed(known_spans(each or "")):
                     each = f"{each[:start]} {each[end:]}"
-                counts += pair_counts(WORD.findall(each or ""))
-            pairs = ["".join(pair) for pair in counts]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.string()), pa.array(counts.values(), pa.int64())], names=["pair", "n"])
+                counts.update(chain.from_iterable(pairwise(plain_case(word)) for word in WORD.findall(each or "")))
+        pairs = ["".join(pair) for pair in counts]
+        yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.string()), pa.array(counts.values(), pa.int64())], names=["pair", "n"])
 
-    sample = importable(some_rows(docs.select(text), TRAINING_ROWS))
-    counted = sample.mapInArrow(run, "pair string, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect()
+    counted = importable(docs.select(text)).mapInArrow(run, "pair string, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect()
     return log_ratios(pair_counts(random_strings(RANDOM_STRINGS, 1)), Counter({tuple(row.pair): row.n for row in counted}))
 
 

@@ -37,6 +37,13 @@ def test_models_tell_new_random_strings_from_words(spark, small_dir, medium_dir)
     assert words and sum(secrets.is_random(each, ratios) for each in words) <= 0.02 * len(words)
 
 
+def test_words_of_all_documents_train_the_model(spark):
+    texts = [sentence(random.Random(i), 5) for i in range(3_000)]
+    words = [word for text in texts for word in secrets.WORD.findall(text)]
+    generated = secrets.pair_counts(secrets.random_strings(secrets.RANDOM_STRINGS, 1))
+    assert secrets.train(documents(spark, texts)) == secrets.log_ratios(generated, secrets.pair_counts(words))
+
+
 def test_random_strings_beside_known_forms_are_found(spark, small_dir):
     ratios = secrets.train(spark.read.parquet(f"{small_dir}/documents.parquet"))
     number, rest = "1234567890123456789", "Zq7RkX2vTb9LmW4sYp8JhN3cGd6FxV5uKe1QzA0t"  # made up for this test
