@@ -51,8 +51,9 @@ def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     flags = {f"{c}__null": F.col(c).isNull() for c in landed.columns}
     flags |= {f"{c}__nan": F.isnan(c) for c in landed.columns if types[c] in ("double", "float")}
     flags |= {f"{c}__empty": F.regexp_replace(F.col(c), r"\s", "") == "" for c in landed.columns if types[c] == "string"}
-    # Copies of an application are equal, so its key and flags stand for the whole row in the shuffle.
-    apps = landed.select("application_id", *(flag.alias(name) for name, flag in flags.items())).distinct()
+    # Key, flags and a hash of all columns stand for the whole row in the shuffle.
+    whole = F.xxhash64(*landed.columns).alias("row__hash")
+    apps = landed.select("application_id", whole, *(flag.alias(name) for name, flag in flags.items())).distinct()
     aggs = [F.count(F.lit(1)).alias("n_rows"), *(F.count(F.when(F.col(name), 1)).alias(name) for name in flags)]
     wide = apps.agg(*aggs)
     zero = F.lit(0).cast("bigint")

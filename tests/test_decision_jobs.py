@@ -53,3 +53,11 @@ def test_distinct_applicants_within_five_percent(spark, medium_dir):
     exact = {r["branch_id"]: r["n"] for r in exact.collect()}
     for row in landing.approx_distinct_applicants(spark, medium_dir).collect():
         assert abs(row["approx_applicants"] - exact[row["branch_id"]]) <= 0.05 * exact[row["branch_id"]]
+
+
+def test_an_application_landed_again_with_a_changed_value_counts_twice(spark, small_dir, scratch):
+    landed = spark.read.parquet(f"{small_dir}/loan_applications.parquet")
+    changed = landed.where("age_years IS NOT NULL").limit(1).withColumn("age_years", (F.col("age_years") + 1).cast(landed.schema["age_years"].dataType))
+    landed.union(changed).union(changed).write.parquet(f"{scratch}/loan_applications.parquet")
+    before, after = (landing.missing_value_profile(spark, folder).first().n_rows for folder in (small_dir, scratch))
+    assert after == before + 1
