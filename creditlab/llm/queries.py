@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from creditlab.llm import (
     byte_pairs, decontamination, main_text, quality_classifier, quality_rules, secrets, sharding, simhash, token_counts,
-    url_filter,
+    url_filter, whitening,
 )
 from creditlab.llm.batches import tokenizer_file
 from creditlab.session import new_work_dir
@@ -118,3 +118,8 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.with_slots(digests).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"), "grown_shard"
     )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's values on the 32 leading whitened components."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
