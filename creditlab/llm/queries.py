@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from creditlab.llm import (
-    byte_pairs, decontamination, main_text, quality_classifier, quality_rules, secrets, sharding, simhash, token_counts,
-    url_filter, whitening,
+    byte_pairs, decontamination, main_text, quality_classifier, quality_rules, repeated_passages, secrets, sharding, simhash,
+    token_counts, url_filter, whitening,
 )
 from creditlab.llm.batches import tokenizer_file
 from creditlab.session import new_work_dir
@@ -123,3 +123,13 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's values on the 32 leading whitened components."""
     return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats in the corpus, and a digest of the rest."""
+    found = repeated_passages.without_repeats(documents(spark, folder))
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.cast("bigint").alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
