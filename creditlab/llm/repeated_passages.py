@@ -12,6 +12,7 @@ repeats, with all places where they occur.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -30,48 +31,62 @@ SHINGLE = 32
 LARGEST_GROUP = 4_000
 
 # Strings hashed at once, and the bits that number them and those before their end.
-BLOCK, PLACE = 1 << 20, (1 << 21) - 1
+BLOCK, PLACE = 1 << 18, (1 << 19) - 1
 
 # An odd number whose powers weigh the bytes of a substring, and its inverse modulo 2 ** 64.
 WEIGHT = 0x9E3779B97F4A7C15
 INVERSE = pow(WEIGHT, -1, 1 << 64)
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    """Powers of `base` modulo 2 ** 64 from 0 on."""
-    powers = np.ones(count, np.uint64)
-    done = 1
-    while done < count:
-        more = min(done, count - done)
-        powers[done : done + more] = powers[:more] * np.uint64(pow(base, done, 1 << 64))
-        done += more
+@lru_cache(4)
+def _powers(base: int, bits: int) -> np.ndarray:
+    """The first 2 ** bits powers of `base` modulo 2 ** 64."""
+    powers = np.ones(1, np.uint64)
+    for _ in range(bits):
+        powers = np.r_[powers, powers * np.uint64(pow(base, len(powers), 1 << 64))]
     return powers
 
 
-def stretches(text: bytes, length: int, shingle: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of strings of `length` bytes with their key at one place: first start, number of strings, key.
+def substring_hashes(content: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each substring of `width` bytes, by its start."""
+    bits = len(content).bit_length()
+    sums = np.zeros(len(content) + 1, np.uint64)
+    np.cumsum((content.astype(np.uint64) + np.uint64(1)) * _powers(WEIGHT, bits)[: len(content)], out=sums[1:])
+    hashes = sums[width:] - sums[:-width]
+    hashes *= _powers(INVERSE, bits)[: len(hashes)]
+    hashes ^= hashes >> np.uint64(31)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    return hashes
 
+
+def stretches(content: np.ndarray, offsets: np.ndarray, length: int, shingle: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of strings of `length` bytes with their key at one place, from texts that stand one after another.
+
+    Text i begins at offsets[i]. Per run: the text, the first string's start, the number of strings, the key.
     A key is the least hash of the substrings of `shingle` bytes in a string, and the leftmost of equal ones.
     """
-    for at in range(0, len(text) - length + 1, BLOCK):
-        content = np.frombuffer(text, np.uint8)[at : at + BLOCK + length - 1]
-        sums = np.zeros(len(content) + 1, np.uint64)
-        np.cumsum((content.astype(np.uint64) + np.uint64(1)) * _powers(WEIGHT, len(content)), out=sums[1:])
-        hashes = (sums[shingle:] - sums[:-shingle]) * _powers(INVERSE, len(content) - shingle + 1)
-        hashes ^= hashes >> np.uint64(31)
-        hashes *= np.uint64(0xD6E8FEB86659FD93)
-        hashes ^= hashes >> np.uint64(32)
+    last = offsets[1:] - length  # the last string of each text
+    edges = np.r_[offsets[:-1], np.maximum(last + 1, offsets[:-1])]
+    for at in range(0, len(content) - length + 1, BLOCK):
+        hashes = substring_hashes(content[at : at + BLOCK + length - 1], shingle)
         # The low bits give way to the place, so that one minimum finds both.
-        least = (hashes | np.uint64(PLACE)) ^ np.uint64(PLACE) | np.arange(len(hashes), dtype=np.uint64)
+        least = hashes | np.uint64(PLACE)
+        least ^= np.arange(PLACE, PLACE - len(hashes), -1).astype(np.uint64)
         wanted, width = length - shingle + 1, 1  # hashes in a string; the least of `width` ones so far
         while 2 * width <= wanted:
             least = np.minimum(least[:-width], least[width:])
             width *= 2
         if width < wanted:
             least = np.minimum(least[: width - wanted], least[wanted - width :])
-        starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-        found = hashes[(least[starts] & np.uint64(PLACE)).astype(np.int64)]
-        yield starts + at, np.diff(np.r_[starts, len(least)]), found.view(np.int64)
+        new = np.r_[True, least[1:] != least[:-1]]
+        new[edges[(edges >= at) & (edges < at + len(new))] - at] = True
+        starts = np.flatnonzero(new)
+        counts = np.diff(np.r_[starts, len(new)])
+        text = np.searchsorted(offsets, starts + at, "right") - 1
+        inside = starts + at <= last[text]
+        starts, counts, text = starts[inside], counts[inside], text[inside]
+        yield text, starts + at, counts, hashes[(least[starts] & np.uint64(PLACE)).astype(np.int64)].view(np.int64)
 
 
 def identity(text: str) -> list[Column]:
@@ -83,30 +98,33 @@ def identity(text: str) -> list[Column]:
 PLACES = "hash bigint, size int, start int, strings int, key bigint, kind bigint"
 
 
-def _numbered(content: bytes, length: int, shingle: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The stretches of a text with `kind`, a hash of all bytes of a stretch."""
-    digest = xxhash.xxh3_64_intdigest
-    for starts, counts, found in stretches(content, length, shingle):
-        ends = (starts + counts + length - 1).tolist()
-        kinds = np.fromiter((digest(content[a:b]) for a, b in zip(starts.tolist(), ends)), np.uint64, len(starts))
-        yield starts.astype(np.int32), counts.astype(np.int32), found, kinds.view(np.int64)
+def _stretch_rows(docs: DataFrame, length: int, shingle: int) -> DataFrame:
+    """All stretches of all texts, with `kind`, a hash of all bytes of a stretch.
 
-
-def _all_stretches(docs: DataFrame, text: str, length: int) -> DataFrame:
-    """All stretches of all texts."""
+    `docs` has the columns hash, size, start (of the text in a longer one) and content.
+    """
+    digest = xxhash.xxh3_64_intdigest
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for at, each in enumerate(part.column(2)):
-                for columns in _numbered(each.as_py().encode(), length, SHINGLE):
-                    same = pa.array(np.full(len(columns[0]), at))
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(same), part.column(1).take(same), *map(pa.array, columns)],
-                        names=["hash", "size", "start", "strings", "key", "kind"],
-                    )
+            texts = part.column(3)
+            offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+            content = memoryview(texts.buffers()[2] or b"")[offsets[0] : offsets[-1]]
+            offsets -= offsets[0]
+            for text, starts, counts, keys in stretches(np.frombuffer(content, np.uint8), offsets, length, shingle):
+                ends = (starts + counts + length - 1).tolist()
+                kinds = np.fromiter((digest(content[a:b]) for a, b in zip(starts.tolist(), ends)), np.uint64, len(starts))
+                places = starts - offsets[text] + part.column(2).to_numpy()[text]
+                text = pa.array(text)
+                columns = part.column(0).take(text), part.column(1).take(text), places.astype(np.int32), counts.astype(np.int32), keys, kinds.view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["hash", "size", "start", "strings", "key", "kind"])
+
+    return importable(docs.select("hash", "size", "start", "content")).mapInArrow(run, PLACES)
 
-    long = docs.select(*identity(text), F.col(text).alias("text")).where(F.col("size") >= length)
-    return importable(long).mapInArrow(run, PLACES)
+
+def _all_stretches(docs: DataFrame, text: str, length: int) -> DataFrame:
+    texts = docs.select(*identity(text), F.lit(0).alias("start"), F.col(text).cast("binary").alias("content"))
+    return _stretch_rows(texts.where(F.col("size") >= length), length, SHINGLE)
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -145,19 +163,35 @@ def maximal_repeats(suffixes: list[bytes], before: list[int], length: int) -> It
             intervals.append([shared, start, byte])
 
 
-def repeated_parts(pieces: list[tuple[bytes, int]], length: int) -> list[list[tuple[int, int]]]:
-    """For each piece, given with its number of strings: the parts that occur elsewhere in the pieces too."""
-    places = [(piece, at) for piece, (_, strings) in enumerate(pieces) for at in range(strings)]
-    suffixes = [pieces[piece][0][at:] for piece, at in places]
-    order = sorted(range(len(places)), key=suffixes.__getitem__)
-    before = [pieces[piece][0][at - 1] if at else -1 - piece for piece, at in places]
-    reach = np.zeros(len(places), np.int64)
-    for size, first, last in maximal_repeats([suffixes[i] for i in order], [before[i] for i in order], length):
-        np.maximum(reach[first : last + 1], size, out=reach[first : last + 1])
+def repeated_parts(pieces: list[bytes], length: int) -> list[list[tuple[int, int]]]:
+    """For each piece: the parts of `length` bytes or more that occur elsewhere in the pieces too.
+
+    Strings with a hash of their own repeat nowhere. If all strings with one hash follow the same byte,
+    the repeat begins earlier. Only suffixes that begin with other strings enter the suffix array.
+    """
     found: list[list[tuple[int, int]]] = [[] for _ in pieces]
-    for rank in np.flatnonzero(reach).tolist():
-        piece, at = places[order[rank]]
-        found[piece].append((at, at + int(reach[rank])))
+    content = np.frombuffer(b"".join(pieces), np.uint8)
+    offsets = np.cumsum([0, *map(len, pieces)])
+    strings = np.maximum(np.diff(offsets) - length + 1, 0)
+    if not strings.any():
+        return found
+    piece = np.repeat(np.arange(len(pieces)), strings)
+    at = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+    start = offsets[piece] + at
+    before = np.where(at > 0, content[start - 1].astype(np.int64), -1 - piece)
+    hashes = substring_hashes(content, length)[start]
+    order = np.argsort(hashes)
+    first = np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0])
+    low, high = np.minimum.reduceat(before[order], first), np.maximum.reduceat(before[order], first)
+    begins = order[np.repeat(low < high, np.diff(np.r_[first, len(order)]))].tolist()
+    suffixes = {i: pieces[piece[i]][at[i] :] for i in begins}
+    begins.sort(key=suffixes.__getitem__)
+    reach = np.zeros(len(begins), np.int64)
+    for size, a, b in maximal_repeats([suffixes[i] for i in begins], before[begins].tolist(), length):
+        np.maximum(reach[a : b + 1], size, out=reach[a : b + 1])
+    for i, size in zip(begins, reach.tolist()):
+        if size:
+            found[piece[i]].append((int(at[i]), int(at[i]) + size))
     return [merged(parts) for parts in found]
 
 
@@ -185,44 +219,42 @@ SPANS = "hash bigint, size int, start int, end int"
 
 
 def _compared(pieces: DataFrame, length: int) -> DataFrame:
-    """Spans of the stretches of each key that repeat in another one, by a suffix array for each key."""
+    """Spans of the stretches that partly repeat in others with their key, by suffix arrays over many keys each."""
+
+    def spans(rows: list[tuple]) -> pa.RecordBatch:
+        found = repeated_parts([row[-1] for row in rows], length)
+        columns = zip(*((name, size, start + a, start + b) for (_, name, size, start, _), each in zip(rows, found) for a, b in each))
+        types = pa.int64(), pa.int32(), pa.int32(), pa.int32()
+        arrays = [pa.array(x, kind) for x, kind in zip(list(columns) or [[]] * 4, types)]
+        return pa.RecordBatch.from_arrays(arrays, names=["hash", "size", "start", "end"])
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
+        held: list[tuple] = []
         for _, group in groupby(rows, itemgetter(0)):
-            members = list(group)
-            found = repeated_parts([(content, strings) for *_, strings, content in members], length)
-            spans = [
-                (name, size, start + a, start + b) for (_, name, size, start, *_), each in zip(members, found) for a, b in each
-            ]
-            if spans:
-                types = pa.int64(), pa.int32(), pa.int32(), pa.int32()
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*spans), types)], names=["hash", "size", "start", "end"])
-
-    grouped = pieces.select("key", "hash", "size", "start", "strings", "content").repartition("key").sortWithinPartitions("key")
+            held += group
+            if len(held) >= LARGEST_GROUP:
+                yield spans(held)
+                held = []
+        if held:
+            yield spans(held)
+
+    grouped = pieces.select("key", "hash", "size", "start", "content").repartition("key").sortWithinPartitions("key")
     return importable(grouped).mapInArrow(run, SPANS)
 
 
 def _digested(pieces: DataFrame, length: int) -> DataFrame:
-    """The same for keys with very many stretches: strings repeat if their digests do, wherever those are counted."""
-
-    def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for name, size, start, content in zip(*(column.to_pylist() for column in part.columns)):
-                for starts, counts, found, kinds in _numbered(content, length, length):
-                    rows = np.full(len(starts), name), np.full(len(starts), size, np.int32), starts + np.int32(start), counts, found, kinds
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], names=["hash", "size", "start", "strings", "key", "kind"])
-
-    strings = importable(pieces.select("hash", "size", "start", "content")).mapInArrow(run, PLACES)
-    often = strings.groupBy("key").agg(F.count("start").alias("places")).where("places > 1").select("key")
-    return strings.join(often, "key").select("hash", "size", "start", (F.col("start") + F.col("strings") + length - 1).alias("end"))
+    """The same for keys with very many stretches: strings repeat if their hashes do, wherever those are counted."""
+    strings = _stretch_rows(pieces, length, length)
+    often = strings.groupBy("kind").agg(F.count("start").alias("places")).where("places > 1").select("kind")
+    return strings.join(often, "kind").select("hash", "size", "start", (F.col("start") + length).alias("end"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:
     """Per text with repeated passages: its `hash` and `size`, and unordered `spans` (`start`, `end`) of bytes."""
     found = _all_stretches(docs, text, length)
     often = found.groupBy("key").agg(F.count("kind").alias("places"), F.min("kind").alias("low"), F.max("kind").alias("high"))
-    often = often.where("places > 1").select("key", F.expr("low = high").alias("alike"))
+    often = stored(often.where("places > 1").select("key", F.expr("low = high").alias("alike")), "keys")
     repeated = stored(found.join(often, "key"), "stretches")
     mixed = repeated.where("not alike").groupBy("key", "kind").agg(
         F.count("start").alias("places"), *(F.first(name).alias(name) for name in ("hash", "size", "start", "strings"))
