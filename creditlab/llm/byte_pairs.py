@@ -2,7 +2,8 @@
 
 The distinct pre-tokens of many texts are merged together. An inverted index leads from each
 mergeable pair to the positions where it stands; merges are applied in rank order, and each one
-looks again only at its two neighbours.
+looks again only at its two neighbours. For ordinary words the index is an array of ranks and positions,
+from which each word's next merge is taken at once for all words.
 """
 
 from __future__ import annotations
@@ -10,23 +11,28 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from creditlab.llm.batches import Recent, importable, map_texts
+from creditlab.llm.batches import importable, map_texts
 from creditlab.llm.pretokens import split
 
-# Encoded pre-tokens and ranks of pairs that a worker keeps for later texts; they set the speed only.
-CACHE_ENTRIES, PAIR_ENTRIES = 450_000, 300_000
+# Encoded pre-tokens that a worker keeps for later texts, and ranks of pairs; they set the speed only.
+CACHE_ENTRIES, PAIR_ENTRIES = 500_000, 300_000
 
-# Pre-tokens merged together; more would leave the processor's caches.
-BLOCK = 4_000
+# Ordinary words merged together; more would leave the processor's caches.
+BLOCK = 5_000
+
+# Words of more bytes are merged by an index of lists: the arrays are read once for each of a word's merges.
+ORDINARY = 100
 
 # The rank of pairs that never merge; ids that end a word and of positions merged away.
 NO_PAIR, END, MERGED = 1 << 60, -1, -2
+# The same in arrays, where a rank stands above 32 bits for a position.
+UNMERGED, LOW = 1 << 30, (1 << 32) - 1
 
 _workers: dict[int, "MergeReplay"] = {}
 
@@ -52,13 +58,83 @@ class PairRanks(dict):
         return rank
 
 
+class PairTable:
+    """Ranks of all mergeable pairs of ids, looked up for many pairs at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        splits = {-1: UNMERGED} | {
+            ranks[token[:i]] << 32 | ranks[token[i:]]: rank
+            for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks
+        }
+        self.pairs = np.array(sorted(splits), np.int64)
+        self.ranks = np.array([splits[pair] for pair in self.pairs.tolist()], np.int64)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair; UNMERGED for those that never merge."""
+        pairs = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.ranks[at], UNMERGED)
+
+
+def _in_order(owners: list[np.ndarray], ids: list[np.ndarray], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids sorted by the word that each belongs to, and the number of ids of each word."""
+    owner = np.concatenate([np.zeros(0, np.int64), *owners])
+    return np.concatenate([np.zeros(0, np.int64), *ids])[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=words)
+
+
 class MergeReplay:
     """Encodes pre-tokens by the ranks of a vocabulary that holds every single byte."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.pairs = ranks, PairRanks(ranks)
+        self.ranks, self.pairs, self.table = ranks, PairRanks(ranks), PairTable(ranks)
         self.single = [ranks[bytes([i])] for i in range(256)]
-        self.cache = Recent(CACHE_ENTRIES)
+        every = np.array(self.single)
+        self.bytes = every, self.table.find(np.repeat(every, 256), np.tile(every, 256))
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty the cache: pre-tokens with a number, by which the arrays hold where their ids start and how many there are."""
+        self.known: dict[str, int] = {}
+        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def replay_ordinary(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in order, and how many each has.
+
+        All words merge their lowest-ranked pair at once, until none has one. `index` holds the rank and
+        position of every pair, so a word's least entry is its next merge, the leftmost of equal ones.
+        """
+        single, first_ranks = self.bytes
+        content = np.frombuffer(b"".join(words), np.uint8)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ids, starts, number = single[content], np.cumsum(sizes) - sizes, np.arange(len(words))
+        ranks = np.full(len(ids), UNMERGED)
+        ranks[:-1] = first_ranks[content[:-1].astype(np.int64) << 8 | content[1:]]
+        ranks[starts + sizes - 1] = UNMERGED
+        owners, found = [], []
+        while len(number):
+            index = ranks << 32 | np.arange(len(ranks))
+            least = np.minimum.reduceat(index, starts)
+            merging = least < UNMERGED << 32
+            at = least & LOW
+            if not merging.all():
+                kept = np.repeat(merging, sizes)
+                owners.append(np.repeat(number, sizes)[~kept])
+                found.append(ids[~kept])
+                at = (np.cumsum(kept) - 1)[at[merging]]
+                ids, ranks, number, sizes = ids[kept], ranks[kept], number[merging], sizes[merging]
+            ids[at] = ranks[at]
+            rest = np.ones(len(ids), bool)
+            rest[at + 1] = False
+            ids, ranks = ids[rest], ranks[rest]
+            at -= np.arange(len(at))  # each word before has one position less now
+            sizes = sizes - 1
+            starts = np.cumsum(sizes) - sizes
+            ranks[at] = UNMERGED
+            inner = at[at + 1 < starts + sizes]
+            ranks[inner] = self.table.find(ids[inner], ids[inner + 1])
+            inner = at[at > starts]
+            ranks[inner - 1] = self.table.find(ids[inner - 1], ids[inner])
+        return _in_order(owners, found, len(words))
 
     def replay(self, words: list[bytes]) -> list[tuple[int, ...]]:
         """Ids of each word, all words merged together in rank order.
@@ -120,18 +196,45 @@ class MergeReplay:
             for start, end in zip([0, *(end + 1 for end in ends)], ends)
         ]
 
-    def ids_of(self, pieces: list[str]) -> list[tuple[int, ...]]:
-        """Ids of each pre-token; those in the vocabulary are one token."""
+    def ids_of(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pre-tokens in order, and how many each has; those in the vocabulary are one token."""
         words = [piece.encode() for piece in pieces]
-        rare = [word for word in words if word not in self.ranks]
-        merged = chain.from_iterable(self.replay(rare[i : i + BLOCK]) for i in range(0, len(rare), BLOCK))
-        return [(self.ranks[word],) if word in self.ranks else next(merged) for word in words]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each text, as encoding each pre-token by itself gives them."""
+        whole = np.fromiter(map(self.ranks.get, words, repeat(-1)), np.int64, len(words))
+        owners, found = [np.flatnonzero(whole >= 0)], [whole[whole >= 0]]
+        rare = np.flatnonzero(whole < 0).tolist()
+        ordinary = [i for i in rare if len(words[i]) <= ORDINARY]
+        for at in range(0, len(ordinary), BLOCK):
+            group = np.array(ordinary[at : at + BLOCK])
+            ids, sizes = self.replay_ordinary([words[i] for i in group.tolist()])
+            owners.append(np.repeat(group, sizes))
+            found.append(ids)
+        long = [i for i in rare if len(words[i]) > ORDINARY]
+        for i, ids in zip(long, self.replay([words[i] for i in long])):
+            owners.append(np.full(len(ids), i))
+            found.append(np.array(ids))
+        return _in_order(owners, found, len(words))
+
+    def places_of(self, words: list[str]) -> np.ndarray:
+        """Where each pre-token's ids stand in the cache; unknown ones are merged first."""
+        if len(self.known) > CACHE_ENTRIES:
+            self.forget()
+        new = [word for word in words if word not in self.known]
+        if new:
+            ids, sizes = self.ids_of(new)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(sizes) - sizes]
+            self.sizes, self.ids = np.r_[self.sizes, sizes], np.r_[self.ids, ids.astype(np.int32)]
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in order and how many each has, as encoding each pre-token by itself gives them."""
         pieces = [split(text) for text in texts]
-        known = self.cache.holding(pieces, self.ids_of)
-        return [list(chain.from_iterable(map(known.__getitem__, each))) for each in pieces]
+        column = pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode()
+        places = self.places_of(column.dictionary.to_pylist())[column.indices.to_numpy()]
+        sizes = self.sizes[places]
+        ends = np.r_[0, np.cumsum(sizes)]
+        ids = self.ids[np.repeat(self.starts[places] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.cumsum([0, *map(len, pieces)])])
 
 
 def encode(docs: DataFrame, content: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,10 +249,8 @@ def encode(docs: DataFrame, content: bytes, key: str = "doc_id", text: str = "te
         if label not in _workers:
             _workers.clear()
             _workers[label] = MergeReplay(read_ranks(shared.value))
-        ids = _workers[label].encode(texts)
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))]
+        ids, sizes = _workers[label].encode(texts)
+        return [pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array(ids))]
 
     return map_texts(docs, key, text, {"ids": ("array<int>", pa.list_(pa.int32()))}, work)
 
