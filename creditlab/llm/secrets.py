@@ -58,6 +58,16 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def without_known(text: str) -> str:
+    """The text with a space in place of each known secret."""
+    kept, at = [], 0
+    for start, _, end in known_spans(text):
+        if start >= at:
+            kept.append(text[at:start])
+        at = max(at, end)
+    return " ".join([*kept, text[at:]])
+
+
 def random_strings(count: int, seed: int) -> list[str]:
     """Samples of secrets: uniformly random strings of the usual alphabets and lengths."""
     draw = random.Random(seed)
@@ -94,9 +104,7 @@ def train(docs: DataFrame, text: str = "text") -> dict[tuple[str, str], float]:
         counts: Counter = Counter()
         for part in parts:
             for each in part.column(0).to_pylist():
-                for start, _, end in reversed(known_spans(each or "")):
-                    each = f"{each[:start]} {each[end:]}"
-                counts.update(chain.from_iterable(pairwise(plain_case(word)) for word in WORD.findall(each or "")))
+                counts.update(chain.from_iterable(pairwise(plain_case(word)) for word in WORD.findall(without_known(each or ""))))
         pairs = ["".join(pair) for pair in counts]
         yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.string()), pa.array(counts.values(), pa.int64())], names=["pair", "n"])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from creditlab.llm import decontamination
 from creditlab.llm.decontamination import words_of
@@ -58,6 +59,28 @@ def test_hits_equal_those_by_hand(spark):
         assert (row.n_words, sum(span.words for span in row.spans), row["items"]) == by_hand(short[row.doc_id], 10)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 300])
+def test_any_number_of_blocks_gives_the_same(spark, monkeypatch, block_bytes):
+    """Also with items cut into pieces, and phrases of one passage in different blocks."""
+    draw = random.Random(9)
+    long = [(100 + i, sentence(draw, 45)) for i in range(3)]
+    benchmark = spark.createDataFrame([*items(), *long], "item_id bigint, text string")
+    given = [*texts()[8:40], *(f"before {text} between {text} after" for _, text in long)]
+    docs = documents(spark, given)
+    whole = {row.doc_id: row for row in decontamination.find_contamination(docs, benchmark).collect()}
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(decontamination, "PIECE_WORDS", 17)
+    assert {row.doc_id: row for row in decontamination.find_contamination(docs, benchmark).collect()} == whole
+    cleaned = {row.doc_id: row.text for row in decontamination.remove_contamination(docs, benchmark).collect()}
+    assert [cleaned[len(given) - 3 + i] for i in range(3)] == ["before \n between \n after"] * 3
+
+
+def test_a_long_text_with_very_many_spans():
+    text = "aa bb. " * 100_000
+    spans = [{"start": 7 * i, "end": 7 * i + 2} for i in range(100_000)]
+    assert decontamination._without(text, spans) == "\n bb. " * 100_000
+
+
 def test_removed_passages_are_gone_and_clean_texts_stay(spark):
     benchmark = spark.createDataFrame(items(), "item_id bigint, text string")
     docs = documents(spark, texts())
