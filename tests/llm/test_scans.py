@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -73,11 +74,26 @@ LONG = "A sentence that is long enough to count as content of the page."
     (f"<nav>menu</nav><main><h1>Title</h1><p>Lead</p><article><p>{LONG}</article></main>", f"Title\nLead\n{LONG}"),
     (f"<article><p>{LONG}</article><article><p>Then {LONG}</article><article class=related><p>{LONG}</article>", f"{LONG}\nThen {LONG}"),
     (f"<p>{LONG}<p>{LONG}<article><p>{LONG}</article><p>{LONG}", "\n".join([LONG] * 4)),
+    # Names that describe the page, and elements that wrap it, hide nothing.
+    (f"<body class='no-sidebar'><div class='with-sidebar comments-open'><p>{LONG}</div><div class=site-footer>us</div>", LONG),
+    (f"<div class=sidebar><article><p>{LONG}</article></div>", LONG),
+    (f"<form id=page><nav>menu</nav><div><p>{LONG}<p>{LONG}</div><input></form>", f"{LONG}\n{LONG}"),
+    (f"<form><main><p>{LONG}</main><p>Name</form>", LONG),
+    (f"<article><p>{LONG}</article><aside><article><p>{LONG} {LONG}</article></aside>", LONG),
+    (f"<div><p>{LONG}<p>{LONG}</div><aside><article><p>Another story.</article></aside>", f"{LONG}\n{LONG}"),
+    (f"<![foo[bar]]><p>{LONG}<![if IE]><p>{LONG}", f"{LONG}\n{LONG}"), ("<![foo", ""), (f"<p>{LONG}<![CDATA[x", LONG),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("html", ["<b>" * 100_000 + "</i>" * 100_000, "<b>" * 50_000 + "<p></p>" * 50_000, "<div>" * 100_000 + "</div></p>" * 100_000])
+def test_unmatched_tags_take_little_time(html):
+    started = time.monotonic()
+    assert main_text.main_text(f"<p>{LONG}</p>{html}") == LONG
+    assert time.monotonic() - started < 10
+
+
 def test_pages_with_null_html_have_an_empty_text(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, PAGE, "y"), (2, PAGE, "y")], "page_id bigint, html string, text string")
     found = main_text.extract_main_text(pages).collect()
