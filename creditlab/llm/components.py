@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from creditlab.session import new_work_dir
+from creditlab.session import new_work_dir, stored
 
 # Far beyond need: the number of rounds grows with the logarithm of the longest chain of links.
 MAX_ROUNDS = 100
@@ -15,9 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round points every neighbour of a node at the least one, first its larger neighbours, then
     its smaller ones, until all components are stars. Both steps keep at most as many links as there
-    were, and only aggregate minima, so a node with very many links is no burden. Each round is
-    written to the shared folder, so a lost executor costs one round at most. Nodes with a null are
-    ignored; an empty table gives an empty one.
+    were. Minima are aggregated and written before they are joined with the links, so that Spark can
+    split the links of a node with very many. Each round is written to the shared folder, so a lost
+    executor costs one round at most. Nodes with a null are ignored; an empty table gives an empty one.
     """
     spark = links.sparkSession
     folder = new_work_dir(spark, "components")
@@ -34,10 +34,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not mark[0]:
             break
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "least")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.where("a <> b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("low"))
+        large = stored(large.where("a <> b").distinct(), "links")
+        least = stored(large.groupBy("a").agg(F.min("b").alias("low")), "least")
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         small = small.unionByName(least.select("a", F.col("low").alias("b"))).where("a <> b").distinct()
         stars, new_mark = written(small, str(turn))

@@ -13,12 +13,12 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from creditlab.llm.batches import map_texts
 
 # Bounds of the training data: labelled rows, and characters of a text that may be among them.
-TRAINING_ROWS, TRAINING_CHARS = 4_000, 50_000
+TRAINING_ROWS, TRAINING_CHARS, TRAINING_TOTAL = 4_000, 50_000, 60_000_000
 
 WORDS, DIMENSIONS, HIDDEN, NEIGHBOURS = 20_000, 64, 32, 2
 TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -110,8 +110,6 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> tuple[WordVecto
     vectors = WordVectors(texts, seed)
     inputs, wanted = vectors.pooled(texts), np.array(labels, float)
     aside = np.arange(len(texts)) % 5 == 4
-    if not len(texts):
-        raise ValueError("there are no labelled texts to learn from")
     network = Network(inputs[~aside], wanted[~aside], seed)
     if aside.any():
         network.calibrate(inputs[aside], wanted[aside])
@@ -119,11 +117,14 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> tuple[WordVecto
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> tuple[list[str], list[int]]:
-    """At most TRAINING_ROWS labelled texts, chosen by a hash of their key."""
+    """At most TRAINING_ROWS labelled texts of TRAINING_TOTAL characters, chosen by a hash of their key."""
     chosen = labels.where(F.col(label).isNotNull()).select(key, label).distinct()
     chosen = chosen.orderBy(F.xxhash64(key), label).limit(TRAINING_ROWS)
     short = docs.where(F.length(text) <= TRAINING_CHARS).select(key, text)
-    rows = short.join(F.broadcast(chosen), key).select(key, text, label).limit(2 * TRAINING_ROWS).collect()
+    found = short.join(F.broadcast(chosen), key).select(key, text, label).limit(2 * TRAINING_ROWS)
+    so_far = Window.orderBy(F.xxhash64(key), text).rowsBetween(Window.unboundedPreceding, 0)  # of few rows
+    found = found.withColumn("so far", F.sum(F.length(text)).over(so_far)).where(F.col("so far") <= TRAINING_TOTAL)
+    rows = found.select(key, text, label).collect()
     rows.sort(key=lambda row: tuple(map(str, row)))
     return [row[1] for row in rows], [row[2] for row in rows]
 
@@ -134,8 +135,12 @@ def score_quality(
     """Per document: its key and `score`, the chance that its label is 1.
 
     Only the text is an input of the score. Null and empty texts are scored as one without known words.
+    Without labelled texts to learn from, every document scores 0.5.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(train(*labelled_texts(docs, labels, key, text, label)))
+    texts, wanted = labelled_texts(docs, labels, key, text, label)
+    if not texts:
+        return docs.select(key, F.lit(0.5).alias("score"))
+    shared = docs.sparkSession.sparkContext.broadcast(train(texts, wanted))
 
     def work(texts: list[str]) -> list:
         vectors, network = shared.value

@@ -50,7 +50,9 @@ def write_shards(
         shard_of(F.col(key), shards, seed).alias("shard"),
         F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), F.lit(buckets)).cast("int").alias("bucket"),
     )
-    gathered = dealt.groupBy("shard", "bucket").agg(F.sort_array(F.collect_list("record")).alias("records"))
+    # As many tasks as buckets: whatever the session's number of partitions, a task holds one or a few.
+    apart = dealt.repartition(shards * buckets, "shard", "bucket")
+    gathered = apart.groupBy("shard", "bucket").agg(F.sort_array(F.collect_list("record")).alias("records"))
     shuffled = gathered.select("shard", "bucket", F.expr(f"shuffle(records, {int(seed)})").alias("records"))
     placed = shuffled.select("shard", "bucket", F.posexplode("records").alias("place", "record"))
     placed.write.parquet(path)

@@ -1,14 +1,11 @@
-"""Near-duplicate documents by SimHash fingerprints, searched exactly with vantage-point trees.
-
-A vantage-point tree branches by the Hamming distance to a chosen point; by the triangle inequality
-two fingerprints within r bits of each other lie in branches at most r apart. Over all 64 bits that
-prunes little: any two unrelated fingerprints are 32 bits apart, give or take 4, so nearly every
-branch borders on the next. The trees here therefore look at groups of bits. Of r + 1 groups, two
-fingerprints within r bits agree fully in at least one; there they are equally far from every
-vantage point and no branch borders on another. The distances to the vantage points 0, 1, 11, 111, ...
-of a group follow from its bits and determine them, so those bits name the branch. A branch with too
-many members is divided again by groups of its remaining bits. Inside a branch the members are sorted
-by their distance to one more vantage point, and each is compared with those in bordering shells.
+"""Near-duplicate documents by SimHash fingerprints, searched exactly.
+
+Fingerprints are indexed by groups of their bits: of r + 1 groups, two fingerprints within r bits of
+each other agree fully in at least one, so only fingerprints with a group in common are compared. A
+branch with too many members is divided again by groups of its remaining bits. Inside a branch a
+vantage point prunes: members are sorted by their Hamming distance to it, and by the triangle
+inequality each needs comparing only with those in shells at most r apart. Vantage points over all 64
+bits would prune little, as any two unrelated fingerprints are 32 bits apart, give or take 4.
 """
 
 from __future__ import annotations
@@ -22,7 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from creditlab.llm.batches import importable, map_texts
 from creditlab.llm.components import connected_components
-from creditlab.session import new_work_dir
+from creditlab.session import new_work_dir, stored
 
 # Members above which a branch is divided again, and how often; a branch still larger is searched as
 # it is. Both set the speed only.
@@ -196,8 +193,9 @@ def near_duplicates(
     distinct = read.parquet(f"{folder}/distinct")
     roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
     named = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    named = named.withColumn("root", F.coalesce("root", "fingerprint"))
-    names = named.groupBy("root").agg(F.min("least").alias("component_id"))
+    named = stored(named.withColumn("root", F.coalesce("root", "fingerprint")), "roots")
+    # Written first, so that Spark can split a component with very many fingerprints when joining.
+    names = stored(named.groupBy("root").agg(F.min("least").alias("component_id")), "names")
     return marked.join(named.join(names, "root").select("fingerprint", "component_id"), "fingerprint").select(
         key, "fingerprint", "component_id"
     )

@@ -88,3 +88,10 @@ def test_odd_texts_have_a_score(spark):
     quality = F.when(F.col("doc_id") % 5 == 3, 0).when(F.col("doc_id") % 7 > 0, 1)  # some labels are null
     scored = quality_classifier.score_quality(docs, docs.select("doc_id", quality.alias("quality")))
     assert scored.where("score between 0 and 1").count() == len(made_texts())
+
+
+def test_empty_tables(spark):
+    docs = documents(spark, made_texts())
+    labels = docs.selectExpr("doc_id", "1 as quality")
+    assert {row.score for row in quality_classifier.score_quality(docs, labels.where("false")).collect()} == {0.5}
+    assert quality_classifier.score_quality(docs.where("false"), labels).count() == 0

@@ -41,6 +41,15 @@ def test_a_row_repeated_very_often_spreads_over_buckets(spark, monkeypatch):
     assert max(row.size for row in sizes) < 2 * sharding.BUCKET_BYTES
 
 
+def test_few_partitions_do_not_gather_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "BUCKET_BYTES", 2_000)
+    draw = random.Random(12)
+    written = sharding.write_shards(documents(spark, [sentence(draw, 50) for _ in range(3_000)]), 4)
+    buckets = written.select("shard", "bucket", F.input_file_name().alias("file")).distinct()  # a task writes one file
+    assert buckets.count() > 300
+    assert buckets.groupBy("file").count().agg(F.max("count")).first()[0] <= 8
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     keys = spark.range(5_000).select("id", sharding.shard_of("id", 6, 1).alias("old"), sharding.shard_of("id", 7, 1).alias("new"))
     rows = keys.collect()
