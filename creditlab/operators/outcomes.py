@@ -51,12 +51,14 @@ def distinct_applications(applications: DataFrame, columns: list[str] | None = N
     return one_per_key(projected) if "application_id" in projected.columns else projected.dropDuplicates()
 
 
-def current_labels(applications: DataFrame, reports: DataFrame) -> DataFrame:
+def current_labels(applications: DataFrame, reports: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """(application_id, intake_label, report_label, label): label is the latest report's, else intake's.
 
+    `carried` names further columns of the applications to keep.
+
     Reports on unknown applications are dropped by the left join.
     """
-    apps = distinct_applications(applications, ["application_id", "creditability"]).withColumnRenamed(
+    apps = distinct_applications(applications, ["application_id", "creditability", *carried]).withColumnRenamed(
         "creditability", "intake_label"
     )
     latest = latest_outcomes(reports).select(

@@ -125,11 +125,15 @@ def roc_points(pairs: DataFrame, groups: list[str], score: str = "score", label:
 
 def binned_auc(pairs: DataFrame, groups: list[str], score: str = "score", label: str = "label",
                bins: int = 1000) -> DataFrame:
-    """(groups..., n, auc) from at most `bins` score ranges; pairs in one range count as ties.
-    Only the groups x bins totals table is ever ordered."""
-    counts = stored(score_counts(pairs, groups, score, label))
-    binned = with_bins(counts, bins)
-    totals = binned.groupBy(*groups, "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    """(groups..., n, auc) from at most `bins` score ranges per group; pairs in one range count as ties.
+
+    A group's ranges hold about equally many of its own pairs, however its scores are spread and
+    whatever other groups there are."""
+    ranked = ranked_counts(stored(score_counts(pairs, groups, score, label)), groups)
+    below, all_ = F.col("pos_below") + F.col("neg_below"), F.col("total_pos") + F.col("total_neg")
+    totals = ranked.groupBy(*groups, F.floor(below * bins / all_).alias("bin")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
+    )
     by_group = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
     before = by_group.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     scored = totals.select(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from creditlab.functions.columns import month_of, normalized_model, safe_ratio
 from creditlab.operators import metrics, roc
-from creditlab.operators.dedupe import one_per_key
 from creditlab.operators.outcomes import current_labels
 from creditlab.plans.outcomes import CURRENT_LABEL_CTES
 from creditlab.session import stored
@@ -29,20 +28,20 @@ pairs AS (
 """
 
 
-def labelled_decisions(spark: SparkSession, folder: str) -> DataFrame:
+def labelled_decisions(spark: SparkSession, folder: str, carried: tuple[str, ...] = ()) -> DataFrame:
     """Decisions on applications with a known current label, with model normalized.
 
     Columns: decision_id, application_id, model, model_version, score, decided_at, prediction,
-    label (both double).
+    label (both double), and those of the application that `carried` names.
     """
-    labels = current_labels(tables.applications(spark, folder), tables.outcome_updates(spark, folder)).where(
-        F.col("label").isNotNull()
-    )
+    labels = current_labels(
+        tables.applications(spark, folder), tables.outcome_updates(spark, folder), carried
+    ).where(F.col("label").isNotNull())
     log = tables.decision_log(spark, folder).select(
         "decision_id", "application_id", normalized_model().alias("model"), "model_version", "score",
         "decided_at", F.col("prediction").cast("double").alias("prediction"),
     )
-    return log.join(labels.select("application_id", F.col("label").cast("double").alias("label")), "application_id")
+    return log.join(labels.select("application_id", F.col("label").cast("double").alias("label"), *carried), "application_id")
 
 
 PREDICTION_LABEL_PAIRS_SQL = f"""
@@ -264,8 +263,7 @@ GROUP BY b.branch_id, p.model
 
 def metrics_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and share predicted bad per branch and deployed model."""
-    branches = one_per_key(tables.applications(spark, folder).select("application_id", "branch_id"))
-    pairs = labelled_decisions(spark, folder).join(branches, "application_id")
+    pairs = labelled_decisions(spark, folder, carried=("branch_id",))
     return pairs.groupBy("branch_id", "model").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.when(F.col("prediction") == F.col("label"), 1.0).otherwise(0.0)).alias("accuracy"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from creditlab.plans import preparation, projection, training
@@ -54,11 +56,53 @@ def test_logistic_coefficients_match_newton(spark, small_dir, train_matrix):
     assert dead and all(got_slot[1] == 0.0 for got_slot in got.values() if got_slot[0] in dead)
 
 
-def test_regularization_path_shrinks(spark, small_dir):
+def matrix_of(spark, folder, inner: str) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of the fit or validation rows."""
+    rows = preparation.standard_features(spark, folder).select("application_id", "features")
+    labels = preparation.prepare_dataset(spark, folder).where(F.col("inner") == inner).select("application_id", "label")
+    data = rows.join(labels, "application_id").orderBy("application_id").collect()
+    return np.array([r["features"] for r in data], dtype=float), np.array([r["label"] for r in data], dtype=float)
+
+
+@pytest.fixture(scope="module")
+def fit_matrix(spark, small_dir):
+    return matrix_of(spark, small_dir, "fit")
+
+
+@pytest.fixture(scope="module")
+def validation_matrix(spark, small_dir):
+    return matrix_of(spark, small_dir, "validation")
+
+
+def pair_auc(scores: np.ndarray, labels: np.ndarray) -> float:
+    """Share of pairs of a positive and a negative in which the positive scores higher, ties half."""
+    apart = scores[labels == 1][:, None] - scores[labels == 0][None, :]
+    return float((apart > 0).mean() + (apart == 0).mean() / 2)
+
+
+def test_regularization_path_shrinks(spark, small_dir, fit_matrix):
     path = training.logistic_regularization_path(spark, small_dir).collect()
     regs = sorted({r["reg_param"] for r in path})
     assert len(regs) == 5
-    assert all(len([r for r in path if r["reg_param"] == g]) == 22 for g in regs)
+    x, y = fit_matrix
+    sizes = []
+    for reg in regs:
+        found = {r["feature"]: r["coefficient"] for r in path if r["reg_param"] == reg}
+        w, b = newton_logistic(x, y, reg)
+        assert list(found.values()) == pytest.approx([*w, b], abs=1e-3)
+        sizes.append(np.linalg.norm(np.array([value for name, value in found.items() if name != "intercept"]) * x.std(axis=0)))
+    assert all(smaller < 0.9 * larger for larger, smaller in zip(sizes, sizes[1:]))
+
+
+def test_holdout_aucs_equal_those_of_an_independent_fit(spark, small_dir, fit_matrix, validation_matrix):
+    x, y = validation_matrix
+    rows = training.holdout_grid_search(spark, small_dir).collect()
+    assert len(rows) == 5
+    for r in rows:
+        w, b = newton_logistic(*fit_matrix, r["reg_param"])
+        assert r["validation_auc"] == pytest.approx(pair_auc(x @ w + b, y), abs=2e-3)
+        swapped = newton_logistic(x, y, r["reg_param"])[0]
+        assert abs(pair_auc(fit_matrix[0] @ swapped, fit_matrix[1]) - r["validation_auc"]) > 5e-3
 
 
 def test_holdout_marks_one_best(spark, small_dir):
@@ -70,6 +114,26 @@ def test_holdout_marks_one_best(spark, small_dir):
     assert best["position"] == min(r["position"] for r in rows if r["validation_auc"] == top)
 
 
+@pytest.mark.parametrize("job", ["decision_tree_workflow", "tree_tuning_by_probability"])
+def test_tree_depth_is_the_best_on_validation_rows(spark, small_dir, fit_matrix, validation_matrix, job):
+    """Trees of every depth, fitted here, ranked by class-1 rows in the leaf or by their share."""
+    frames = [
+        spark.createDataFrame([(Vectors.dense(row), float(label)) for row, label in zip(*data)], ["features", "label"])
+        for data in (fit_matrix, validation_matrix)
+    ]
+    column = "rawPrediction" if job == "decision_tree_workflow" else "probability"
+    aucs = []
+    for depth in (1, 3, 5, 10, 15, 20, 25):
+        scored = DecisionTreeClassifier(maxDepth=depth).fit(frames[0]).transform(frames[1]).select(column, "label").collect()
+        aucs.append((-pair_auc(np.array([r[0][1] for r in scored]), np.array([r[1] for r in scored])), depth))
+    found = getattr(training, job)(spark, small_dir).collect()
+    assert {r["max_depth"] for r in found} == {min(aucs)[1]}
+    if job == "tree_tuning_by_probability":
+        assert found[0]["validation_auc"] == pytest.approx(-min(aucs)[0], abs=1e-12)
+    held_out = preparation.prepare_dataset(spark, small_dir).where("split = 'test'").select("application_id", "label").collect()
+    assert sorted((r["application_id"], r["label"]) for r in found) == sorted(map(tuple, held_out))
+
+
 def _majority_share(spark, folder):
     rows = preparation.class_balance_baseline(spark, folder).collect()
     return max(r["share"] for r in rows), sum(r["n"] for r in rows)
@@ -132,6 +196,21 @@ def test_pca_project_axes_ignore_test_rows(spark, small_dir):
     joined = out.join(split, "application_id")
     assert joined.where(F.col("split") != "test").count() == 0
     assert out.count() == joined.count()
+    raw = preparation.assemble_features(spark, small_dir).join(split, "application_id").select("application_id", "features", "split").collect()
+    train = np.array([r["features"] for r in raw if r["split"] == "train"])
+    axes = np.linalg.eigh(np.cov(train, rowvar=False))[1][:, ::-1][:, :3]
+    axes *= np.sign(axes[np.abs(axes).argmax(axis=0), range(3)])
+    rows = {r["application_id"]: np.array(r["features"]) for r in raw}
+    for r in out.collect():
+        assert (r["pc1"], r["pc2"], r["pc3"]) == pytest.approx(tuple(rows[r["application_id"]] @ axes), rel=1e-9, abs=1e-6)
+
+
+def test_preview_shows_the_first_rows(spark, small_dir):
+    every = sorted(map(tuple, projection.pca_workflow(spark, small_dir).collect()))
+    shown = sorted(map(tuple, projection.preview_rows(spark, small_dir).collect()))
+    assert len(shown) == 20
+    for row, wanted in zip(shown, every):
+        assert row == pytest.approx(wanted, rel=1e-9)
 
 
 def test_calibration_deciles_cover_all_pairs(spark, small_dir):

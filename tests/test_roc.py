@@ -64,6 +64,17 @@ def test_binned_auc_close_to_exact(scored):
         assert abs(binned[group] - exact[group]) <= 0.01
 
 
+def test_binned_auc_of_narrow_and_wide_scores(spark):
+    """A model with few scores close together has bins of its own beside one with many spread ones."""
+    wide = spark.range(200_000).selectExpr("'wide' as g", "id / 200000D as score", "int(pmod(hash(id), 200000) < id) as label")
+    narrow = spark.range(100).selectExpr("'narrow' as g", "0.5 + id / 1e7D as score", "int(id >= 50) as label")
+    pairs = wide.union(narrow)
+    exact = {r["g"]: r["auc"] for r in roc.exact_auc(pairs, ["g"]).collect()}
+    binned = {r["g"]: (r["n"], r["auc"]) for r in roc.binned_auc(pairs, ["g"], bins=1000).collect()}
+    assert exact["narrow"] == 1.0 and binned["narrow"] == (100, 1.0)
+    assert binned["wide"][0] == 200_000 and abs(binned["wide"][1] - exact["wide"]) < 0.001
+
+
 def test_counts_beyond_the_product_range(spark):
     """Four billion pairs of each label, given as counts: their product exceeds 64 bits."""
     rows = [("a", 0.2, 0, 4_000_000_000), ("a", 0.8, 1, 4_000_000_000)]
