@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from creditlab.operators.prepare import codes_listed, complete_condition, CREDIT
 from creditlab.plans import training
 from creditlab.plans.decisions import latest_decisions
 from creditlab.plans.preparation import BUCKET_42
-from creditlab.session import stored
+from creditlab.session import new_work_dir, stored
 from creditlab.sources import tables
 
 MEASURES = list(CREDIT_SPEC.numeric)
@@ -213,19 +216,29 @@ SELECT *, row_number() OVER (ORDER BY round(information_value, 12) DESC, attribu
 """
 
 
-def attribute_information_value(spark: SparkSession, folder: str) -> DataFrame:
-    """All attributes ranked by their information value over labelled train rows.
-
-    A code is a group of its own, a measure's values form ten groups of nearly equal size, and
-    missing or unlisted values are one more group. Only counts per distinct value are ordered.
-    """
+def labelled_train_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Train applications with a label from intake and all their attributes, each once."""
     apps = one_per_key(tables.applications(spark, folder).select(
         "application_id", "creditability", *tables.ATTRIBUTE_COLUMNS
     ))
-    train = apps.where(F.col("creditability").isin(0, 1) & (hash_bucket("application_id", SPLIT_SALT) < TRAIN_BUCKETS))
+    return apps.where(F.col("creditability").isin(0, 1) & (hash_bucket("application_id", SPLIT_SALT) < TRAIN_BUCKETS))
+
+
+def usable_values(spark: SparkSession, folder: str) -> dict[str, Column]:
+    """Each attribute's value as a double: null if missing, NaN or a code that isn't listed."""
     codes = {a: c for a, c in valid_codes(tables.code_book(spark, folder), CODED_ATTRIBUTES).items() if c}
     values = {a: F.when(F.col(a).isin(listed), F.col(a).cast("double")) for a, listed in codes.items()}
-    values |= {m: F.nanvl(F.col(m).cast("double"), F.lit(None).cast("double")) for m in MEASURES}
+    return values | {m: F.nanvl(F.col(m).cast("double"), F.lit(None).cast("double")) for m in MEASURES}
+
+
+def attribute_groups(train: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Groups of each attribute's values with their good (`pos`) and bad (`neg`) rows and shares of all.
+
+    A code is a group of its own, a measure's values form ten groups of nearly equal size, and missing
+    or unlisted values are one more group. `from_value` and `to_value` are a group's least and largest
+    value, null for the missing one. `g` and `b` are its smoothed shares of good and of bad rows. Only
+    counts per distinct value are ordered.
+    """
     cells = train.select(F.col("creditability").alias("label"), F.inline(F.array(*[
         F.struct(F.lit(a).alias("attribute"), value.alias("value")) for a, value in values.items()
     ])))
@@ -236,21 +249,66 @@ def attribute_information_value(spark: SparkSession, folder: str) -> DataFrame:
     measured = F.col("attribute").isin(MEASURES) & F.col("value").isNotNull()
     ranked = roc.ranked_counts(counts.where(measured).withColumnRenamed("value", "score"), ["attribute"])
     smaller, present = F.col("pos_below") + F.col("neg_below"), F.col("total_pos") + F.col("total_neg")
-    tenths = ranked.select("attribute", F.floor(smaller * 10 / present).cast("double").alias("value"), "pos", "neg")
-    groups = counts.where(~measured).unionByName(tenths).groupBy("attribute", "value").agg(
-        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
+    tenths = ranked.select(
+        "attribute", F.floor(smaller * 10 / present).cast("double").alias("group"), F.col("score").alias("value"), "pos", "neg"
+    )
+    groups = counts.where(~measured).withColumn("group", F.col("value")).unionByName(tenths).groupBy("attribute", "group").agg(
+        F.min("value").alias("from_value"), F.max("value").alias("to_value"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
     whole = Window.partitionBy("attribute")
     smoothed = 0.5 * F.count(F.lit(1)).over(whole)
-    shares = groups.select(
-        "attribute", F.when(F.col("value").isNull(), F.col("pos") + F.col("neg")).otherwise(0).alias("missing"),
+    return groups.select(
+        "attribute", "from_value", "to_value", "pos", "neg",
         ((F.col("pos") + 0.5) / (F.sum("pos").over(whole) + smoothed)).alias("g"),
         ((F.col("neg") + 0.5) / (F.sum("neg").over(whole) + smoothed)).alias("b"),
     )
+
+
+def attribute_information_value(spark: SparkSession, folder: str) -> DataFrame:
+    """All attributes ranked by their information value over labelled train rows."""
+    shares = attribute_groups(labelled_train_rows(spark, folder), usable_values(spark, folder))
+    missing = F.when(F.col("from_value").isNull(), F.col("pos") + F.col("neg")).otherwise(0)
     valued = shares.groupBy("attribute").agg(
-        F.sum("missing").cast("bigint").alias("n_missing"),
+        F.sum(missing).cast("bigint").alias("n_missing"),
         F.sum((F.col("g") - F.col("b")) * F.log(F.col("g") / F.col("b"))).alias("information_value"),
     )
     # One row per attribute: the only window over all rows orders some twenty of them.
     order = Window.orderBy(F.round("information_value", 12).desc(), "attribute")
     return valued.withColumn("position", F.row_number().over(order))
+
+
+def credit_scorecard(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Points for every group of attribute values, and a base, that add up to an applicant's score.
+
+    A logistic model weighs the evidence of each attribute's group, ln(g / b). Twenty points double the
+    odds of good credit. The table is written to `output`, or a fresh folder under the shared one.
+    """
+    train, values = labelled_train_rows(spark, folder), usable_values(spark, folder)
+    groups = collect_bounded(attribute_groups(train, values), 10_000, "attribute groups")
+    names = sorted(values)
+    columns = []
+    for name in names:
+        evidence = F.lit(0.0)
+        # Groups don't overlap, so a value belongs to the last one that begins at or below it.
+        for row in sorted((r for r in groups if r.attribute == name), key=lambda r: (r.from_value is not None, r.from_value)):
+            inside = values[name].isNull() if row.from_value is None else values[name] >= row.from_value
+            evidence = F.when(inside, math.log(row.g / row.b)).otherwise(evidence)
+        columns.append(evidence.alias(name))
+    rows = train.select("application_id", F.col("creditability").cast("double").alias("label_d"), array_to_vector(F.array(*columns)).alias("features"))
+    rows = clf.stable_layout(rows, "application_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = clf.logistic(training.FIT_REG_PARAM).fit(rows)
+    finally:
+        rows.unpersist()
+    scale, weights = 20 / math.log(2), dict(zip(names, model.coefficients.toArray().tolist()))
+    card = [
+        (r.attribute, r.from_value, r.to_value, r.pos + r.neg, r.neg / (r.pos + r.neg), scale * weights[r.attribute] * math.log(r.g / r.b))
+        for r in groups
+    ]
+    n, bad = (sum(count(r) for r in groups if r.attribute == names[0]) for count in (lambda r: r.pos + r.neg, lambda r: r.neg))
+    card.append(("base", None, None, n, bad / n, scale * float(model.intercept)))
+    path = output or new_work_dir(spark, "scorecard")
+    spark.createDataFrame(
+        card, "attribute string, from_value double, to_value double, n bigint, bad_rate double, points double"
+    ).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
