@@ -262,7 +262,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text") -> Da
     kinds = stored(mixed, "kinds")
     large = kinds.groupBy("key").agg((F.count("kind") > LARGEST_GROUP).alias("large"))
     pieces = stored(_contents(docs, kinds.join(large, "key"), text, length), "pieces")
-    again = kinds.where("places > 1").select("key", "kind")
+    again = stored(kinds.where("places > 1").select("key", "kind"), "again")
     whole = repeated.where("alike").unionByName(repeated.where("not alike").join(again, ["key", "kind"], "left_semi"))
     whole = whole.select("hash", "size", "start", (F.col("start") + F.col("strings") + length - 1).alias("end"))
     spans = whole.unionByName(_compared(pieces.where("not large"), length)).unionByName(_digested(pieces.where("large"), length))
