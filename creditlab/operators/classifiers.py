@@ -31,6 +31,9 @@ SEED = 42
 LOGISTIC_TOL = 1e-10
 LOGISTIC_MAX_ITER = 500
 
+# Candidates fitted at the same time: small jobs that wait for one another leave a cluster idle.
+PARALLEL_FITS = 8
+
 
 def logistic(reg_param: float) -> LogisticRegression:
     """L2-regularised binary logistic regression; the penalty is on standardized coefficients,
@@ -128,7 +131,7 @@ def grid_values(grid: DataFrame, model: str) -> list[tuple[int, float]]:
     return sorted((int(r["position"]), float(r["value"])) for r in rows)
 
 
-def fit_all(estimators: list, data: DataFrame, parallelism: int = 4) -> list:
+def fit_all(estimators: list, data: DataFrame, parallelism: int = PARALLEL_FITS) -> list:
     """Fit independent candidates concurrently; each fit is itself a distributed job."""
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(estimators)))) as pool:
         return list(pool.map(lambda est: est.fit(data), estimators))
@@ -142,7 +145,7 @@ class Tuned:
 
 
 def holdout_search(features: PreparedFeatures, candidates: list[tuple[int, float]], make_estimator,
-                   score, parallelism: int = 4) -> Tuned:
+                   score, parallelism: int = PARALLEL_FITS) -> Tuned:
     """Fit each candidate on fit rows, score validation rows, pick the best by exact AUC.
 
     The highest AUC wins, the smallest grid position on ties. The AUC table has one row per

@@ -87,20 +87,21 @@ def logistic_candidates(spark: SparkSession, folder: str) -> list[tuple[int, flo
     return clf.grid_values(tables.tuning_grid(spark, folder), "logistic_regression")
 
 
-def tuned_logistic(features: clf.PreparedFeatures, grid: DataFrame):
+def tuned_logistic(features: clf.PreparedFeatures, grid: DataFrame, parallelism: int = clf.PARALLEL_FITS):
     """The logistic model refitted on all train rows with the regParam that won the hold-out."""
     candidates = clf.grid_values(grid, "logistic_regression")
-    tuned = clf.holdout_search(features, candidates, clf.logistic, clf.class1_probability())
+    tuned = clf.holdout_search(features, candidates, clf.logistic, clf.class1_probability(), parallelism)
     return clf.logistic(tuned.value).fit(features.split("train"))
 
 
-def tuned_tree(features: clf.PreparedFeatures, grid: DataFrame):
+def tuned_tree(features: clf.PreparedFeatures, grid: DataFrame, parallelism: int = clf.PARALLEL_FITS):
     """The tree refitted on all train rows with the maxDepth that won the hold-out."""
-    tuned = clf.holdout_search(features, clf.grid_values(grid, "decision_tree"), clf.decision_tree, clf.class1_raw())
+    candidates = clf.grid_values(grid, "decision_tree")
+    tuned = clf.holdout_search(features, candidates, clf.decision_tree, clf.class1_raw(), parallelism)
     return clf.decision_tree(int(tuned.value)).fit(features.split("train"))
 
 
-def default_forest(features: clf.PreparedFeatures, grid: DataFrame):
+def default_forest(features: clf.PreparedFeatures, grid: DataFrame, parallelism: int = clf.PARALLEL_FITS):
     """The default forest fitted on all train rows; it takes nothing from the grid."""
     return clf.train_forest(features)
 
@@ -356,10 +357,10 @@ def compose_stages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_and_score(applications: DataFrame, code_book: DataFrame, grid: DataFrame, classifiers: list[str],
-                    spec: FeatureSpec = CREDIT_SPEC) -> DataFrame:
+                    spec: FeatureSpec = CREDIT_SPEC, parallelism: int = clf.PARALLEL_FITS) -> DataFrame:
     """Test rows of any table that `spec` describes, scored by each of the named `CLASSIFIERS`.
 
-    All share one preparation and split. Columns: model, the key, label, probability, prediction.
+    All share one preparation and split. Each classifier fits up to `parallelism` candidates at a time. Columns: model, the key, label, probability, prediction.
     """
     shared_dir(applications.sparkSession)  # deep trees checkpoint their node ids there
     features = clf.prepare_features(prepare_dataset(applications, code_book, spec), spec)
@@ -367,7 +368,7 @@ def train_and_score(applications: DataFrame, code_book: DataFrame, grid: DataFra
         # The families are independent jobs over the same cached rows; submitting them together
         # keeps the cluster busy while one of them is between iterations.
         with ThreadPoolExecutor(max_workers=len(classifiers)) as pool:
-            models = list(pool.map(lambda name: CLASSIFIERS[name](features, grid), classifiers))
+            models = list(pool.map(lambda name: CLASSIFIERS[name](features, grid, parallelism), classifiers))
         parts = [
             clf.scored_rows(model, features.split("test"), spec.key).select(F.lit(name).alias("model"), "*")
             for name, model in zip(classifiers, models)
@@ -378,12 +379,12 @@ def train_and_score(applications: DataFrame, code_book: DataFrame, grid: DataFra
 
 
 def compare_models(applications: DataFrame, code_book: DataFrame, grid: DataFrame, output: str,
-                   spec: FeatureSpec = CREDIT_SPEC) -> DataFrame:
+                   spec: FeatureSpec = CREDIT_SPEC, parallelism: int = clf.PARALLEL_FITS) -> DataFrame:
     """Evaluate all three classifiers on any table that `spec` describes, then project it with PCA.
 
     Writes the tables `report` and `pca_projection` under `output` and returns the report.
     """
-    scored = train_and_score(applications, code_book, grid, list(CLASSIFIERS), spec)
+    scored = train_and_score(applications, code_book, grid, list(CLASSIFIERS), spec, parallelism)
     result = metrics.evaluation_report(metrics.cell_counts(scored, ["model"]), ["model"])
     result.write.parquet(f"{output}/report")
     principal_projection(applications, spec).write.parquet(f"{output}/pca_projection")
