@@ -25,6 +25,9 @@ from creditlab.session import stored
 
 DEFAULT_BINS = 1024
 
+# Standard deviations around the mean that hold 95% of normally spread values.
+NORMAL_95 = 1.959964
+
 
 def score_counts(pairs: DataFrame, groups: list[str], score: str = "score", label: str = "label",
                  weight: str | None = None) -> DataFrame:
@@ -150,3 +153,33 @@ def binned_auc(pairs: DataFrame, groups: list[str], score: str = "score", label:
         (F.col("_p") + F.col("_n")).cast("bigint").alias("n"),
         F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc"),
     )
+
+
+def auc_interval(pairs: DataFrame, groups: list[str], unit: str, score: str = "score", label: str = "label") -> DataFrame:
+    """(groups..., n, auc, low, high): bounds that hold 95% of the AUCs of random redraws of units.
+
+    A unit, such as an application, brings all its pairs. Instead of drawing, each unit's influence on the
+    AUC is summed up: by how much its positives and negatives rank better or worse than the average one.
+    The squares of the influences add up to the variance over redraws, whose AUCs spread normally. One more
+    join with the counts per score is all it takes, at any size. auc, low and high are null for one label.
+    """
+    known = pairs.where(F.col(score).isNotNull()).select(*groups, unit, F.col(score).cast("double").alias("score"), (F.col(label) == 1).alias("good"))
+    known = stored(known.groupBy(*groups, unit, "score").agg(F.count_if("good").alias("ups"), F.count_if(~F.col("good")).alias("downs")), "unit-scores")
+    counts = stored(known.groupBy(*groups, "score").agg(F.sum("ups").alias("pos"), F.sum("downs").alias("neg")), "score-counts")
+    ranked = stored(ranked_counts(counts, groups), "ranks")
+    wins = F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") * 0.5)
+    p, n = (F.first(name).cast("double") for name in ("total_pos", "total_neg"))
+    whole = ranked.groupBy(*groups).agg(p.alias("p"), n.alias("n"), F.sum(wins).alias("wins"))
+    whole = whole.select(*groups, (F.col("p") + F.col("n")).cast("bigint").alias("all"), F.try_divide("wins", F.col("p") * F.col("n")).alias("auc"))
+    ranks = ranked.select(
+        *groups, "score", "total_pos", "total_neg",
+        F.try_divide(F.col("neg_below") + F.col("neg") * 0.5, F.col("total_neg")).alias("beaten"),
+        F.try_divide(F.col("total_pos") - F.col("pos_below") - F.col("pos") * 0.5, F.col("total_pos")).alias("beaten_by"),
+    ).join(whole, groups)
+    gain = F.try_divide(F.col("ups") * (F.col("beaten") - F.col("auc")), F.col("total_pos"))
+    loss = F.try_divide(F.col("downs") * (F.col("beaten_by") - F.col("auc")), F.col("total_neg"))
+    influence = known.join(ranks, [*groups, "score"]).groupBy(*groups, unit).agg(F.sum(gain + loss).alias("influence"))
+    spread = influence.groupBy(*groups).agg((NORMAL_95 * F.sqrt(F.sum(F.col("influence") ** 2))).alias("reach"))
+    return whole.join(spread, groups).select(
+        *groups, F.col("all").alias("n"), "auc", (F.col("auc") - F.col("reach")).alias("low"), (F.col("auc") + F.col("reach")).alias("high")
+    )

@@ -160,6 +160,11 @@ def area_under_roc(spark: SparkSession, folder: str) -> DataFrame:
     return roc.exact_auc(labelled_decisions(spark, folder), ["model"])
 
 
+def auc_confidence_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each deployed model's AUC and how far chance may move it, had other applications come in."""
+    return roc.auc_interval(labelled_decisions(spark, folder), ["model"], "application_id")
+
+
 def binned_area_under_roc(spark: SparkSession, folder: str) -> DataFrame:
     """ROC AUC from at most 1000 score ranges, for logs too large to rank every score."""
     return roc.binned_auc(labelled_decisions(spark, folder), ["model"], bins=1000)

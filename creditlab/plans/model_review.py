@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from creditlab.functions.bounded import collect_bounded
 from creditlab.functions.columns import hash_bucket, SPLIT_SALT, TRAIN_BUCKETS, utc_date
 from creditlab.operators import classifiers as clf
-from creditlab.operators import roc
+from creditlab.operators import pca, roc
 from creditlab.operators.dedupe import one_per_key
 from creditlab.operators.features import standard_chain
-from creditlab.operators.prepare import codes_listed, complete_condition, CREDIT_SPEC, valid_codes
+from creditlab.operators.prepare import (
+    codes_listed, complete_condition, CREDIT_SPEC, FeatureSpec, prepare_dataset, valid_codes,
+)
 from creditlab.plans import training
 from creditlab.plans.decisions import latest_decisions
 from creditlab.plans.preparation import BUCKET_42
@@ -312,3 +314,54 @@ def credit_scorecard(spark: SparkSession, folder: str, output: str | None = None
         card, "attribute string, from_value double, to_value double, n bigint, bad_rate double, points double"
     ).coalesce(1).write.parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- feature sets
+
+EVERY_ATTRIBUTE = FeatureSpec(categorical=tuple(CODED_ATTRIBUTES), numeric=tuple(MEASURES))
+PRINCIPAL_COMPONENTS = 3
+
+
+def component_features(rows: DataFrame) -> clf.PreparedFeatures:
+    """The rows' coordinates on the leading principal axes of the train rows' standard predictors."""
+    axes = pca.fit_axes(rows.where("split = 'train'"), CREDIT_SPEC.predictors, PRINCIPAL_COMPONENTS)
+    features = array_to_vector(F.array(*(axes.projection(k) for k in range(PRINCIPAL_COMPONENTS))))
+    projected = rows.select(
+        CREDIT_SPEC.key, "label", F.col("label").cast("double").alias("label_d"), "split", "inner", features.alias("features")
+    )
+    return clf.PreparedFeatures(None, clf.stable_layout(projected, CREDIT_SPEC.key).persist(StorageLevel.MEMORY_AND_DISK), CREDIT_SPEC)
+
+
+FEATURE_SETS = {
+    "standard": lambda rows: clf.prepare_features(rows, CREDIT_SPEC),
+    "all_attributes": lambda rows: clf.prepare_features(rows, EVERY_ATTRIBUTE),
+    "components": component_features,
+}
+
+
+def feature_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """How well logistic regression predicts from the standard predictors, all attributes, or components.
+
+    All sets share the rows that have every attribute, and their split. Each is tuned on the hold-out,
+    refitted on train rows and judged on test rows. Encodings and axes come from train rows.
+    """
+    rows = stored(prepare_dataset(tables.applications(spark, folder), tables.code_book(spark, folder), EVERY_ATTRIBUTE), "complete")
+    candidates = training.logistic_candidates(spark, folder)
+    chosen, parts = [], []
+    for name, prepare in FEATURE_SETS.items():
+        features = prepare(rows)
+        try:
+            tuned = clf.holdout_search(features, candidates, clf.logistic, clf.class1_probability())
+            (best,) = collect_bounded(tuned.table.where("is_best"), 1, "best candidate")
+            model = clf.logistic(tuned.value).fit(features.split("train"))
+            parts.append(stored(clf.scored_rows(model, features.split("test")).withColumn("feature_set", F.lit(name)), "test-scores"))
+        finally:
+            features.release()
+        chosen.append((name, tuned.value, best.auc))
+    scored = reduce(DataFrame.unionByName, parts)
+    aucs = roc.exact_auc(scored, ["feature_set"], score="probability").withColumnRenamed("n", "n_test")
+    accuracy = scored.groupBy("feature_set").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+    found = spark.createDataFrame(chosen, "feature_set string, reg_param double, validation_auc double")
+    return found.join(aucs, "feature_set").join(accuracy, "feature_set").select(
+        "feature_set", "reg_param", "validation_auc", "n_test", "auc", "accuracy"
+    )

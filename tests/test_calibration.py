@@ -1,4 +1,4 @@
-"""Calibrated scores against a plain pooling of violators, and the scorecard's laws."""
+"""Calibrated scores, the scorecard and feature sets against independent solutions."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from creditlab.operators.prepare import CREDIT_SPEC, prepare_dataset
 from creditlab.plans import calibration, decisions, model_review, preparation
+from test_models import newton_logistic, pair_auc
 
 
 def pooled(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,3 +68,29 @@ def test_points_add_up_to_the_log_odds(spark, small_dir, scratch):
     # With evidence e and weight w, points are proportional to w * e: mean(residual * w * e) = -0.01 * w^2 * var(e).
     parts = points * math.log(2) / 20
     assert (residual[:, None] * parts).mean(axis=0) == pytest.approx(-0.01 * parts.var(axis=0, ddof=1), abs=1e-5)
+
+
+def test_feature_sets_equal_independent_fits(spark, small_dir):
+    found = {r.feature_set: r for r in model_review.feature_set_comparison(spark, small_dir).collect()}
+    applications, codes = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("loan_applications", "code_book"))
+    spec = model_review.EVERY_ATTRIBUTE
+    data = prepare_dataset(applications, codes, spec).orderBy("application_id").toPandas()
+    assert len({r.n_test for r in found.values()}) == 1 and found["standard"].n_test == (data.split == "test").sum()
+    train, fit, held = (data.split == "train").to_numpy(), (data.inner == "fit").to_numpy(), (data.inner == "validation").to_numpy()
+    test, y = ~train, data.label.to_numpy(float)
+
+    def encoded(names: tuple[str, ...]) -> np.ndarray:
+        """Indicators of each code up to the largest of the train rows, which has none, then the measures."""
+        columns = [data[name] == code for name in names for code in range(data[name][train].max())]
+        return np.column_stack([*columns, *(data[name] for name in spec.numeric)]).astype(float)
+
+    raw = data[list(CREDIT_SPEC.predictors)].to_numpy(float)
+    axes = np.linalg.eigh(np.cov(raw[train], rowvar=False))[1][:, ::-1][:, :3]
+    sets = {"standard": encoded(CREDIT_SPEC.categorical), "all_attributes": encoded(spec.categorical), "components": raw @ axes}
+    for name, x in sets.items():
+        w, b = newton_logistic(x[fit], y[fit], found[name].reg_param)
+        assert found[name].validation_auc == pytest.approx(pair_auc(x[held] @ w + b, y[held]), abs=2e-3)
+        w, b = newton_logistic(x[train], y[train], found[name].reg_param)
+        odds = x[test] @ w + b
+        assert found[name].auc == pytest.approx(pair_auc(odds, y[test]), abs=2e-3)
+        assert found[name].accuracy == pytest.approx(((odds > 0) == y[test]).mean(), abs=2 / test.sum())

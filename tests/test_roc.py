@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import numpy as np
 import pytest
 
 from creditlab.operators import roc
+from creditlab.plans import decisions
 
 
 def brute_auc(rows):
@@ -80,3 +83,31 @@ def test_counts_beyond_the_product_range(spark):
     rows = [("a", 0.2, 0, 4_000_000_000), ("a", 0.8, 1, 4_000_000_000)]
     df = spark.createDataFrame(rows, "g string, score double, label int, n long")
     assert roc.exact_auc(df, ["g"], weight="n").first()["auc"] == 1.0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_auc_bounds_equal_those_of_redraws(spark, small_dir, scale):
+    """Applications are redrawn with replacement, each with all its decisions."""
+    folder = os.path.join(os.path.dirname(small_dir), scale)
+    found = {r.model: r for r in decisions.auc_confidence_intervals(spark, folder).collect()}
+    exact = {r.model: r for r in decisions.area_under_roc(spark, folder).collect()}
+    pairs = decisions.labelled_decisions(spark, folder).where("score IS NOT NULL").toPandas()
+    draw = np.random.default_rng(5)
+    for model, mine in pairs.groupby("model"):
+        assert (found[model].n, found[model].auc) == (exact[model].n, pytest.approx(exact[model].auc))
+        unit = np.unique(mine.application_id, return_inverse=True)[1]
+        rank, good = np.unique(mine.score, return_inverse=True)[1], (mine.label == 1).to_numpy()
+        aucs = []
+        for _ in range(4_000):
+            weight = np.bincount(draw.integers(0, unit.max() + 1, unit.max() + 1), minlength=unit.max() + 1)[unit]
+            pos = np.bincount(rank, weight * good, rank.max() + 1)
+            neg = np.bincount(rank, weight * ~good, rank.max() + 1)
+            aucs.append((pos * (np.cumsum(neg) - neg / 2)).sum() / (pos.sum() * neg.sum()))
+        low, high = np.quantile(aucs, [0.025, 0.975])
+        assert abs(found[model].low - low) < 0.1 * (high - low) and abs(found[model].high - high) < 0.1 * (high - low)
+
+
+def test_auc_bounds_of_one_label_are_null(spark):
+    pairs = spark.createDataFrame([("a", 1, 0.5, 1), ("a", 2, 0.7, 1)], "g string, unit int, score double, label int")
+    (row,) = roc.auc_interval(pairs, ["g"], "unit").collect()
+    assert tuple(row) == ("a", 2, None, None, None)
