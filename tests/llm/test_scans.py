@@ -126,3 +126,26 @@ def test_model_on_new_addresses(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
     found = url_filter.judge_urls(pages, [], url_filter.labelled_urls(spark)).orderBy("page_id").collect()
     assert [row.verdict for row in found] == ["block", "block", "allow", "allow"]
+
+
+# Labelled addresses that the model never saw, made up for this test on reserved domains.
+NEW_UNWANTED = """
+http://casino-jackpot.example.org/en/44 https://win-slots.example.com/free-spins http://poker-odds.example.net/bonus
+https://cheap-viagra.example.com/buy-pills http://adult-videos.example.org/xxx https://live-cams.example.net/sex
+http://crack-download.example.com/keygen https://fast-payday.example.org/loans http://cialis-pharmacy.example.net/cheap
+https://betting-win.example.com/casino
+""".split()
+NEW_WANTED = """
+http://library.example.com/en/771 https://blog.gardener.example.org/fr/12 http://science-news.example.net/research/88
+https://history.museum.example.org/en/collection http://recipes-diary.example.org/es/soup https://docs.forum.example.com/guide
+http://weather-news.example.net/de/forecast/3 https://university-journal.example.com/en/article/5
+http://school-library.example.net/fr/lessons https://encyclopedia.example.org/de/bridge
+""".split()
+
+
+def test_model_on_labelled_addresses_it_was_not_trained_on(spark):
+    labelled = {url: verdict for urls, verdict in ((NEW_UNWANTED, "block"), (NEW_WANTED, "allow")) for url in urls}
+    assert not {*labelled} & {*url_filter.UNWANTED, *url_filter.WANTED}
+    pages = spark.createDataFrame(list(enumerate(labelled)), "page_id bigint, url string")
+    found = {row.page_id: row.verdict for row in url_filter.judge_urls(pages, [], url_filter.labelled_urls(spark)).collect()}
+    assert sum(found[i] == verdict for i, verdict in enumerate(labelled.values())) >= 18
