@@ -143,6 +143,56 @@ def compact_snapshot(spark: SparkSession, base_path: str, output: str, target: s
     return spark.read.parquet(target)
 
 
+# ------------------------------------------------------------------ decisions and their outcomes
+
+DAY_MICROS = 86_400_000_000
+
+
+def decision_outcomes(decisions: DataFrame, reports: DataFrame, days: int = 365, late_delay: str = "1 day") -> DataFrame:
+    """Decisions joined to the reports on their application recorded within `days` of 24 hours after them.
+
+    Both streams arrive in time order, give or take `late_delay`; either may run ahead of the other,
+    since the slower one sets the watermark. A pair is written as soon as both of its rows are there,
+    and a decision without a report once no more can come. State holds the decisions of the last
+    `days` and the reports that ran ahead; with many, keep it in RocksDB
+    (`spark.sql.streaming.stateStore.providerClass`).
+    """
+    decided = decisions.select(
+        "decision_id", "application_id", normalized_model().alias("model"), "decided_at", "prediction"
+    ).withWatermark("decided_at", late_delay)
+    reported = reports.select(
+        F.col("application_id").alias("reported_id"), "update_id", F.col("creditability").alias("outcome"), "recorded_at"
+    ).withWatermark("recorded_at", late_delay)
+    # The bound with an interval tells Spark when state can go. Where clocks change, its days may have
+    # 23 or 25 hours, so it is a day wider than the exact one.
+    belongs = (
+        (F.col("application_id") == F.col("reported_id"))
+        & (F.col("recorded_at") > F.col("decided_at"))
+        & (F.col("recorded_at") <= F.col("decided_at") + F.expr(f"INTERVAL {days + 1} DAYS"))
+        & (F.unix_micros("recorded_at") - F.unix_micros("decided_at") <= F.lit(days * DAY_MICROS))
+    )
+    return decided.join(reported, belongs, "left_outer").drop("reported_id").withColumn(
+        "wrong", F.col("outcome") != F.col("prediction")
+    )
+
+
+def run_decision_outcomes(spark: SparkSession, decisions: str, decisions_schema: StructType, reports: str,
+                          reports_schema: StructType, output: str, checkpoint: str, files_per_batch: int | None = None) -> None:
+    joined = decision_outcomes(
+        landing_stream(spark, decisions, decisions_schema, files_per_batch),
+        landing_stream(spark, reports, reports_schema, files_per_batch),
+    )
+    run_to_completion(joined, output, checkpoint)
+
+
+def read_decision_outcomes(spark: SparkSession, output: str, decisions: DataFrame) -> DataFrame:
+    """Every landed decision with its reports so far. Those that still wait for one are not in the
+    job's output yet; they are added here without outcome."""
+    written = read_batches(spark, output).drop("batch_id")
+    waiting = decisions.withColumn("model", normalized_model()).join(written.select("decision_id"), "decision_id", "left_anti")
+    return written.unionByName(waiting.select(*(c for c in written.columns if c in waiting.columns)), allowMissingColumns=True)
+
+
 # ------------------------------------------------------------------ scoring
 
 

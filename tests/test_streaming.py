@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditlab.operators import outcomes
@@ -143,3 +144,41 @@ def test_an_application_that_arrives_very_late_is_scored(spark, small_dir, scrat
         jobs.run_scoring(spark, f"{scratch}/landing/*", apps.schema, f"{scratch}/model", codes, f"{scratch}/out", f"{scratch}/ckpt")
     scored = sorted(r["application_id"] for r in jobs.read_scores(spark, f"{scratch}/out").collect())
     assert scored == sorted(r["application_id"] for r in usable.select("application_id").distinct().collect())
+
+
+REPORTS = "update_id long, application_id long, creditability int, recorded_at timestamp, source string"
+
+
+@pytest.mark.parametrize("decisions_first", [True, False])
+def test_decisions_meet_their_outcomes_at_any_pace(spark, scratch, decisions_first):
+    day = dt.timedelta(days=1)
+    decisions = spark.createDataFrame([
+        (1, 10, " Decision_Tree", "v1", 0.9, 1.0, T0),
+        (2, 11, "decision_tree", "v1", 0.1, 0.0, T0 + day),
+        (3, 12, "decision_tree", "v1", 0.1, 0.0, T0 + 2 * day),
+        (4, 10, "decision_tree", "v2", 0.1, 0.0, T0 + 300 * day),
+        (5, 13, "decision_tree", "v2", 0.8, 1.0, T0 + 900 * day),
+    ], DECISIONS)
+    reports = spark.createDataFrame([
+        (21, 11, 1, T0 + day, "manual_review"),  # at the instant of the decision, not after it
+        (22, 10, 0, T0 + 365 * day, "servicing"),  # the last instant for decision 1
+        (23, 12, 0, T0 + 367 * day + dt.timedelta(microseconds=1), "servicing"),  # just too late
+        (24, 10, 1, T0 + 400 * day, "collections"),  # a year after decision 1 has passed, not after decision 4
+        (25, 99, 1, T0 + 800 * day, "servicing"),
+    ], REPORTS)
+    early_decisions, early_reports = (4, 21) if decisions_first else (1, 24)
+    for name, decided, reported in (
+        ("a", f"decision_id <= {early_decisions}", f"update_id <= {early_reports}"),
+        ("b", f"decision_id > {early_decisions}", f"update_id > {early_reports}"),
+    ):
+        _land(decisions.where(decided), f"{scratch}/decisions", name)
+        _land(reports.where(reported), f"{scratch}/reports", name)
+        jobs.run_decision_outcomes(
+            spark, f"{scratch}/decisions/landing/*", decisions.schema, f"{scratch}/reports/landing/*", reports.schema,
+            f"{scratch}/out", f"{scratch}/ckpt")
+    got = jobs.read_decision_outcomes(spark, f"{scratch}/out", decisions).collect()
+    assert sorted(((r["decision_id"], r["update_id"], r["outcome"], r["wrong"]) for r in got), key=str) == [
+        (1, 22, 0, True), (2, None, None, None), (3, None, None, None), (4, 22, 0, False), (4, 24, 1, True), (5, None, None, None)]
+    assert {r["model"] for r in got} == {"decision_tree"}
+    # Decisions 2 and 3 are settled once a year has passed; only 5 still waits.
+    assert jobs.read_batches(spark, f"{scratch}/out").where("update_id IS NULL").count() == 2
