@@ -46,7 +46,8 @@ def _exact(totals: Iterable[int]) -> pa.Array:
 def totals(vectors: DataFrame, vector: str) -> tuple[int, list[int]]:
     """The number of usable vectors and the sum of each entry.
 
-    If lengths differ, shorter vectors lack entries and are not usable.
+    If lengths differ, the most frequent one holds, and the longest of equally frequent ones. Vectors of
+    other lengths are not usable, so a few broken ones cost none of the others.
     """
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,8 +65,8 @@ def totals(vectors: DataFrame, vector: str) -> tuple[int, list[int]]:
 
     summed = importable(vectors.select(vector)).mapInArrow(run, "width int, entry int, total decimal(38,0)")
     rows = collect_bounded(summed.groupBy("width", "entry").agg(F.sum("total").alias("total")), what="sums of entries")
-    widest = max((row.width for row in rows), default=0)
-    count, *sums = [int(row.total) for row in sorted(rows, key=lambda row: row.entry) if row.width == widest] or [0]
+    _, usual = max(((row.total, row.width) for row in rows if not row.entry), default=(0, 0))
+    count, *sums = [int(row.total) for row in sorted(rows, key=lambda row: row.entry) if row.width == usual] or [0]
     return count, sums
 
 
@@ -174,8 +175,8 @@ def whiten(vectors: DataFrame, components: int = 32, key: str = "vec_id", vector
 
     Also the component's number from 1 and its share of all variance (`explained`), the number `n` of
     vectors fitted, each vector's `deviation` (see Whitening.deviations) and the `identity_error` of the
-    whole. Vectors that are null, lack entries or hold null, NaN or infinite ones are left out; repeated
-    rows and null keys are kept. Without variance there are no components, hence no rows.
+    whole. Vectors that are null, have another length than most, or hold null, NaN or infinite entries are
+    left out; repeated rows and null keys are kept. Without variance there are no components, hence no rows.
     """
     kind = vectors.select(key).schema[0].dataType.simpleString()
     schema = f"`{key}` {kind}, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"

@@ -19,7 +19,7 @@ def rows(spark, vectors):
 def test_components_equal_numpy(spark):
     draw = np.random.default_rng(1)
     given = (draw.normal(size=(300, 6)) @ draw.normal(size=(6, 6)) + 40).astype(np.float32)
-    odd = [None, [], [1.0, 2.0], [math.nan] * 6, [math.inf] * 6, [None] * 6]
+    odd = [None, [], [1.0, 2.0], [1.0] * 9, [math.nan] * 6, [math.inf] * 6, [None] * 6]
     found = whitening.whiten(rows(spark, [*given, *odd]), components=4).collect()
     whole = np.floor(64 * given.astype(float))
     variances, axes = np.linalg.eigh(np.cov(whole.T, bias=True))
