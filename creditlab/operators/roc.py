@@ -113,6 +113,31 @@ def exact_auc(pairs: DataFrame, groups: list[str], score: str = "score", label:
     )
 
 
+def cheapest_threshold(pairs: DataFrame, groups: list[str], accepted_bad: int, refused_good: int, in_use: float = 0.5,
+                       score: str = "score", label: str = "label", bins: int = DEFAULT_BINS) -> DataFrame:
+    """(groups..., n, threshold, n_refused, cost, cost_in_use): refusing all scores below `threshold` costs least.
+
+    Each accepted pair of label 0 costs `accepted_bad` and each refused one of label 1 `refused_good`. Of
+    equally cheap thresholds the lowest holds; null refuses all. `cost_in_use` accepts scores above `in_use`.
+    """
+    ranked = ranked_counts(stored(score_counts(pairs, groups, score, label)), groups, bins)
+    cost = (F.col("total_neg") - F.col("neg_below")) * accepted_bad + F.col("pos_below") * refused_good
+    each = F.when(F.col("score") > in_use, F.col("neg") * accepted_bad).otherwise(F.col("pos") * refused_good)
+    found = ranked.groupBy(*groups).agg(
+        F.min(F.struct(
+            cost.alias("cost"), F.col("score").alias("threshold"), (F.col("pos_below") + F.col("neg_below")).alias("n_refused")
+        )).alias("best"),
+        F.sum(each).alias("cost_in_use"), F.first("total_pos").alias("_p"), F.first("total_neg").alias("_n"),
+    )
+    n, none = F.col("_p") + F.col("_n"), F.col("_p") * refused_good
+    some = F.col("best.cost") <= none
+    return found.select(
+        *groups, n.alias("n"), F.when(some, F.col("best.threshold")).alias("threshold"),
+        F.when(some, F.col("best.n_refused")).otherwise(n).alias("n_refused"),
+        F.least("best.cost", none).alias("cost"), "cost_in_use",
+    )
+
+
 def roc_points(pairs: DataFrame, groups: list[str], score: str = "score", label: str = "label",
                bins: int = DEFAULT_BINS) -> DataFrame:
     """(groups..., threshold, tpr, fpr) for every distinct score: shares of positives and

@@ -111,3 +111,22 @@ def test_auc_bounds_of_one_label_are_null(spark):
     pairs = spark.createDataFrame([("a", 1, 0.5, 1), ("a", 2, 0.7, 1)], "g string, unit int, score double, label int")
     (row,) = roc.auc_interval(pairs, ["g"], "unit").collect()
     assert tuple(row) == ("a", 2, None, None, None)
+
+
+def test_cheapest_threshold_by_trying_each(spark):
+    rng = random.Random(8)
+    rows = [(group, rng.choice([None, *range(9)]), rng.randrange(2)) for group in "ab" for _ in range(60)]
+    rows += [("bad only", 3, 0), ("bad only", 4, 0), ("good only", 3, 1), ("good only", 4, 1)]
+    pairs = spark.createDataFrame([(g, None if s is None else s / 10, y) for g, s, y in rows], "g string, score double, label int")
+    found = {r["g"]: tuple(r)[1:] for r in roc.cheapest_threshold(pairs, ["g"], 3, 2, bins=4).collect()}
+    for group in {g for g, *_ in rows}:
+        scored = [(s / 10, y) for g, s, y in rows if g == group and s is not None]
+
+        def cost(accepted):
+            return sum((3 if accepted(s) else 0) if y == 0 else (0 if accepted(s) else 2) for s, y in scored)
+
+        tried = [(cost(lambda s: s >= t), t) for t in sorted({s for s, _ in scored})]
+        least, threshold = min([*tried, (cost(lambda s: False), float("inf"))])
+        refused = sum(s < threshold for s, _ in scored)
+        assert found[group] == (
+            len(scored), None if threshold == float("inf") else threshold, refused, least, cost(lambda s: s > 0.5))
