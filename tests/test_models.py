@@ -8,6 +8,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from creditlab.operators import classifiers as clf
 from creditlab.plans import preparation, projection, training
 
 
@@ -134,6 +135,22 @@ def test_tree_depth_is_the_best_on_validation_rows(spark, small_dir, fit_matrix,
     assert sorted((r["application_id"], r["label"]) for r in found) == sorted(map(tuple, held_out))
 
 
+@pytest.mark.parametrize("rank_on", ["rawPrediction", "probability"])
+def test_one_tree_ranks_all_depths_as_their_own_trees_do(spark, medium_dir, monkeypatch, rank_on):
+    features = clf.prepare_features(preparation.prepared_rows(spark, medium_dir))
+    candidates = training.tree_candidates(spark, medium_dir)
+    score = clf.class1_raw() if rank_on == "rawPrediction" else clf.class1_probability()
+    wanted = clf.holdout_search(features, candidates, clf.decision_tree, score)
+    grown, tree = [], clf.decision_tree
+    monkeypatch.setattr(clf, "decision_tree", lambda depth: grown.append(depth) or tree(depth))
+    found = clf.holdout_depth_search(features, candidates, rank_on)
+    features.release()
+    assert grown == [25]
+    assert found.value == wanted.value
+    for a, b in zip(found.table.collect(), wanted.table.collect()):
+        assert a["value"] == b["value"] and a["auc"] == pytest.approx(b["auc"], abs=1e-12)
+
+
 def _majority_share(spark, folder):
     rows = preparation.class_balance_baseline(spark, folder).collect()
     return max(r["share"] for r in rows), sum(r["n"] for r in rows)
