@@ -1,8 +1,8 @@
 """Counts the tokens of every document without encoding whole texts.
 
 A byte-level BPE encodes each pre-token on its own, so a text's count is the sum over its
-pre-tokens. Lengths of frequent pre-tokens are broadcast in a compact table; all others are encoded
-once by the tokenizer and kept in a cache of the worker. No pre-token is ever shuffled.
+pre-tokens. Each worker encodes a pre-token once and keeps its length in a bounded cache. No
+pre-token is ever shuffled.
 """
 
 from __future__ import annotations
@@ -11,25 +11,22 @@ import json
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from creditlab.llm.batches import Recent, map_texts, some_rows
-from creditlab.llm.pretokens import PATTERN, split
+from creditlab.llm.batches import Recent, map_texts
+from creditlab.llm.pretokens import split
 
-# Bounds of the broadcast table, of the rows read to fill it, and of a worker's cache. They set
-# the speed only: a pre-token in neither place is encoded.
-TABLE_ENTRIES = 30_000
-TABLE_ROWS = 2_000
+# Lengths that a worker keeps. It sets the speed only: a pre-token that is not kept is encoded again.
 CACHE_ENTRIES = 400_000
 
 _workers: dict[int, "Counter"] = {}
 
 
 class Counter:
-    """Token counts by one tokenizer file, with a first table of known lengths and a bounded cache."""
+    """Token counts by one tokenizer file, with a bounded cache of pre-token lengths."""
 
-    def __init__(self, content: bytes, known: dict[str, int]):
+    def __init__(self, content: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_str(content.decode())
         said = json.loads(content)
@@ -39,53 +36,36 @@ class Counter:
             split_by.get("type") == "ByteLevel" and split_by.get("use_regex", True)
             and not split_by.get("add_prefix_space") and not said.get("normalizer")
         )
-        self.known, self.cache = known, Recent(CACHE_ENTRIES)
+        self.cache = Recent(CACHE_ENTRIES)
 
     def encoded(self, texts: list[str]) -> list[int]:
         return [len(x) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def lengths(self, pieces: list[str]) -> list[int]:
-        """Tokens of each pre-token: from the table of frequent ones, else by encoding it."""
-        rare = iter(self.encoded([piece for piece in pieces if piece not in self.known]))
-        return [self.known[piece] if piece in self.known else next(rare) for piece in pieces]
-
     def counts(self, texts: list[str]) -> list[int]:
         """The library's count for each text; special strings in a text count as the library has them."""
         if not self.by_pre_token:
             return self.encoded(texts)
         whole = [i for i, text in enumerate(texts) if any(token in text for token in self.added)]
         pieces = [split(text) for text in texts]
-        known = self.cache.holding(pieces, self.lengths)
+        known = self.cache.holding(pieces, self.encoded)
         counts = [sum(map(known.__getitem__, each)) for each in pieces]
         for i, count in zip(whole, self.encoded([texts[i] for i in whole])):
             counts[i] = count
         return counts
 
 
-def frequent_lengths(docs: DataFrame, text: str, content: bytes) -> dict[str, int]:
-    """Lengths of the most frequent pre-tokens of about TABLE_ROWS documents.
-
-    Spark's top-k sketch merges one small summary per task, so no pre-token is grouped or shuffled.
-    """
-    pieces = some_rows(docs.select(text), TABLE_ROWS).select(F.explode(F.regexp_extract_all(F.col(text), F.lit(PATTERN), F.lit(0))).alias("piece"))
-    top = pieces.agg(F.expr(f"approx_top_k(piece, {TABLE_ENTRIES}, {2 * TABLE_ENTRIES})").alias("top")).first()["top"]
-    words = [each["item"] for each in top or [] if each["item"]]
-    return dict(zip(words, Counter(content, {}).encoded(words)))
-
-
 def token_counts(docs: DataFrame, content: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its key, `n_bytes` of UTF-8 and `n_tokens` by the tokenizer file's `content`.
 
     A null or empty text has no bytes and no tokens. Repeated rows and null keys each keep their row.
     """
-    session = docs.sparkSession.sparkContext
-    shared = session.broadcast((content, frequent_lengths(docs, text, content)))
+    shared = docs.sparkSession.sparkContext.broadcast(content)
     label = hash(content)
 
     def work(texts: list[str]) -> list:
         if label not in _workers:
             _workers.clear()
-            _workers[label] = Counter(*shared.value)
+            _workers[label] = Counter(shared.value)
         return [[len(text.encode()) for text in texts], _workers[label].counts(texts)]
 
     return map_texts(docs, key, text, {"n_bytes": ("long", pa.int64()), "n_tokens": ("long", pa.int64())}, work)

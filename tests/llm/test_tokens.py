@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from creditlab.llm import byte_pairs, token_counts
@@ -35,6 +36,11 @@ def test_counts_equal_the_library(spark):
         assert found[key].n_bytes == len((text or "").encode())
 
 
+def test_no_text_is_read_before_the_counts_are(spark):
+    unreadable = documents(spark, ["x"]).withColumn("text", F.raise_error(F.lit("read")).cast("string"))
+    assert token_counts.token_counts(unreadable, tokenizer_file("byte_bpe_50k.json")).columns == ["doc_id", "n_bytes", "n_tokens"]
+
+
 def test_ids_equal_the_library_and_decode_to_the_text(spark):
     content = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     ranks = byte_pairs.read_ranks(content)
