@@ -151,6 +151,24 @@ def test_one_tree_ranks_all_depths_as_their_own_trees_do(spark, medium_dir, monk
         assert a["value"] == b["value"] and a["auc"] == pytest.approx(b["auc"], abs=1e-12)
 
 
+def test_a_tree_grows_with_no_more_tasks_than_cores(spark, medium_dir):
+    """Each task sends statistics of every node, so a table in many partitions must not mean many tasks."""
+    context = spark.sparkContext
+    features = clf.prepare_features(preparation.prepared_rows(spark, medium_dir))
+    rows = features.split("train").repartition(40, "application_id").persist()
+    rows.count()
+    context.setJobGroup("tree", "grow a tree")
+    model = clf.grow_tree(12, rows)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    rows.unpersist()
+    features.release()
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("tree") for s in tracker.getJobInfo(job).stageIds]
+    ran = [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]
+    assert model.depth == 12 and len(ran) > 12
+    assert max(ran) <= context.defaultParallelism
+
+
 def _majority_share(spark, folder):
     rows = preparation.class_balance_baseline(spark, folder).collect()
     return max(r["share"] for r in rows), sum(r["n"] for r in rows)
