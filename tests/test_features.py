@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from creditlab.operators.features import CodeIndicatorEncoder, StageChain, standard_chain
+from creditlab.operators.features import CodeIndicatorEncoder, StageChain, indicator_array, standard_chain
 
 
 def test_width_is_largest_fitted_code(spark):
@@ -25,6 +25,17 @@ def test_width_is_largest_fitted_code(spark):
     assert got[None] is None
 
 
+def test_slots_are_set_without_a_lambda_per_slot(spark):
+    """Spark can't compile lambdas, so one called for every slot of every row would make encoding slow."""
+    codes = spark.createDataFrame([(-1.0,), (0.0,), (2.0,), (3.0,), (None,)], "c double")
+    encoded = codes.select("c", indicator_array(F.col("c"), 3).alias("v"))
+    assert {r["c"]: r["v"] for r in encoded.collect()} == {
+        -1.0: [0.0] * 3, 0.0: [1.0, 0.0, 0.0], 2.0: [0.0, 0.0, 1.0], 3.0: [0.0] * 3, None: None,
+    }
+    plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_repeat" in plan and "lambda" not in plan
+
+
 def test_encoded_vectors_carry_their_size(spark):
     fit = spark.createDataFrame([(1,), (3,)], "c int")
     out = CodeIndicatorEncoder(inputCols=["c"], outputCols=["v"]).fit(fit).transform(fit)
