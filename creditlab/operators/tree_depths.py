@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditlab.session import new_work_dir
 
 
-def _levels(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+def node_levels(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
     """Node numbers by depth; a leaf has no left child."""
     found = [np.array([0])]
     while (inner := found[-1][left[found[-1]] >= 0]).size:
@@ -21,13 +21,14 @@ def _levels(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def leaves_at(left: np.ndarray, right: np.ndarray, counts: np.ndarray, depth: int) -> np.ndarray:
+def leaves_at(left: np.ndarray, right: np.ndarray, counts: np.ndarray, depth: int, closed: np.ndarray | None = None) -> np.ndarray:
     """For every node, the leaf that holds its rows once the tree is cut at `depth`.
 
-    As in any fitted tree, two leaves of one parent that predict the same class are one leaf.
+    As in any fitted tree, two leaves of one parent that predict the same class are one leaf. Where the tree goes on
+    below its last nodes, `closed` marks those that are leaves all the same.
     """
-    levels, predicted = _levels(left, right), counts.argmax(axis=1)
-    whole = left < 0
+    levels, predicted = node_levels(left, right), counts.argmax(axis=1)
+    whole = left < 0 if closed is None else closed.copy()
     for level in levels[depth:]:
         whole[level] = True
     for level in reversed(levels[:depth]):
@@ -42,14 +43,19 @@ def leaves_at(left: np.ndarray, right: np.ndarray, counts: np.ndarray, depth: in
     return leaf
 
 
+def saved_nodes(spark: SparkSession, model) -> pa.Table:
+    """The nodes of a fitted tree in order of their ids, read from the saved model."""
+    path = new_work_dir(spark, "tree")
+    model.write().save(path)
+    return spark.read.parquet(f"{path}/data").select("id", "leftChild", "rightChild", "impurityStats").toArrow().sort_by("id")
+
+
 def leaf_scores(spark: SparkSession, model, depths: list[int], share: bool) -> DataFrame:
     """(leaf, scores): per leaf of a fitted tree, the class-1 rows in it at each of `depths`, or their share.
 
-    `leaf` is the number that the model's `leafCol` gives. The nodes are read from the saved model.
+    `leaf` is the number that the model's `leafCol` gives.
     """
-    path = new_work_dir(spark, "tree")
-    model.write().save(path)
-    nodes = spark.read.parquet(f"{path}/data").select("id", "leftChild", "rightChild", "impurityStats").toArrow().sort_by("id")
+    nodes = saved_nodes(spark, model)
     left, right = nodes["leftChild"].to_numpy(), nodes["rightChild"].to_numpy()
     counts = nodes["impurityStats"].combine_chunks().flatten().to_numpy().reshape(len(left), -1)
     scores = counts[:, 1] / counts.sum(axis=1) if share else counts[:, 1]

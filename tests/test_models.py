@@ -8,7 +8,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from creditlab.operators import classifiers as clf
+from creditlab.operators import classifiers as clf, deep_trees
 from creditlab.plans import preparation, projection, training
 
 
@@ -151,6 +151,37 @@ def test_one_tree_ranks_all_depths_as_their_own_trees_do(spark, medium_dir, monk
         assert a["value"] == b["value"] and a["auc"] == pytest.approx(b["auc"], abs=1e-12)
 
 
+@pytest.mark.parametrize("rank_on", ["rawPrediction", "probability"])
+def test_branches_grown_in_tasks_of_their_own_make_the_same_tree(spark, medium_dir, monkeypatch, rank_on):
+    """Over many rows, no learner sees all nodes of the deepest tree; every depth scores as its own tree does."""
+    features = clf.prepare_features(preparation.prepared_rows(spark, medium_dir))
+    candidates = training.tree_candidates(spark, medium_dir)
+    wanted = clf.holdout_depth_search(features, candidates, rank_on)
+    monkeypatch.setattr(clf, "SMALL_TREE_ROWS", 1000)
+    monkeypatch.setattr(deep_trees, "BRANCH_ROWS", 200)
+    monkeypatch.setattr(clf, "grow_tree", None)
+    found = clf.holdout_depth_search(features, candidates, rank_on)
+    assert found.value == wanted.value
+    for a, b in zip(found.table.collect(), wanted.table.collect()):
+        assert a["value"] == b["value"] and a["auc"] == pytest.approx(b["auc"], abs=1e-12)
+    features.release()
+
+
+def test_a_deep_tree_over_many_rows_scores_as_one_grown_at_once(spark, medium_dir, monkeypatch):
+    features = clf.prepare_features(preparation.prepared_rows(spark, medium_dir))
+    train, test = features.split("train"), features.split("test")
+    monkeypatch.setattr(deep_trees, "BRANCH_ROWS", 200)
+    whole = clf.grow_tree(20, train).transform(test)
+    monkeypatch.setattr(clf, "SMALL_TREE_ROWS", 1000)
+    parts = clf.tree_for_scoring(20, train)
+    assert isinstance(parts, deep_trees.DeepTree)
+    columns = ["application_id", "prediction", clf.class1_probability().alias("p")]
+    found, wanted = ({r[0]: r[1:] for r in df.select(columns).collect()} for df in (parts.transform(test), whole))
+    features.release()
+    assert found.keys() == wanted.keys()
+    assert all(found[key] == pytest.approx(wanted[key], abs=1e-12) for key in wanted)
+
+
 def test_a_tree_grows_with_no_more_tasks_than_cores(spark, medium_dir):
     """Each task sends statistics of every node, so a table in many partitions must not mean many tasks."""
     context = spark.sparkContext
