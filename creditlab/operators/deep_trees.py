@@ -2,7 +2,8 @@
 
 A learner that grows level by level sends the statistics of all nodes of a level from every task. A deep tree has nodes in
 proportion to its rows, so that traffic outgrows them. Here only the top levels work that way, until a branch holds about
-`BRANCH_ROWS` rows. The rows are then dealt out by branch once, and all further levels need no exchange. Splits follow
+`BRANCH_ROWS` rows. The rows are then dealt out by branch once, and all further levels need no exchange. A split only
+looks at the range of thresholds a value is in, so rows that agree in all ranges are counted first and handled as one. Splits follow
 the rules of Spark ML's classification tree: Gini impurity, the same thresholds, the first of equally good splits.
 """
 
@@ -43,7 +44,7 @@ def thresholds(values: np.ndarray) -> list[float]:
 
 
 def binning(rows: DataFrame, n: int, seed: int):
-    """A function that adds `bins` to rows: for each feature that varies, the number of thresholds below its value.
+    """A function that adds `bins` to rows: for each feature that varies, the range its value is in, numbered from 1.
 
     Like Spark ML's trees, it takes the thresholds from about 10,000 of the `n` rows.
     """
@@ -61,7 +62,7 @@ def binning(rows: DataFrame, n: int, seed: int):
         values = df.withColumn("_x", vector_to_array("features"))
         values = values.select("*", *[F.col("_x")[i].alias(f"_value{i}") for i in found])
         cut = Bucketizer(splitsArray=ranges, inputCols=[f"_value{i}" for i in found], outputCols=names).transform(values)
-        return cut.select(*df.columns, F.array(*[F.col(name).cast("tinyint") for name in names]).alias("bins"))
+        return cut.select(*df.columns, F.array(*[(F.col(name) + 1).cast("tinyint") for name in names]).alias("bins"))
 
     return add
 
@@ -144,17 +145,26 @@ def cell_scores(train: DataFrame, rows: DataFrame, n: int, depths: list[int], sh
     """
     spark = train.sparkSession
     add_bins = binning(train, n, seed)
+    both = train.select("features", "label_d", F.lit(True).alias("known")).unionAll(
+        rows.select("features", "label_d", F.lit(False).alias("known")))
+    good, known = F.col("label_d") == 1, F.col("known")
+    cells = stored(add_bins(both).groupBy("bins").agg(
+        F.count_if(known & ~good).alias("neg"), F.count_if(known & good).alias("pos"),
+        F.count_if(~known & ~good).alias("zeros"), F.count_if(~known & good).alias("ones"), F.bool_or(~known).alias("asked"),
+    ), "cells").withColumn("binned", array_to_vector(F.col("bins").cast("array<double>")))
     # The mean of 0 and 1 labels has half the Gini impurity as its variance, so this is the classification tree. Unlike that
     # one, it keeps leaves of one parent apart that predict the same class, so no branch gets larger than it must be.
+    # The learner adds the value 0 to those it finds in a sample, hence one more bin.
     top = DecisionTreeRegressor(
-        featuresCol="binned", labelCol="label_d", leafCol="branch", maxBins=MAX_BINS, seed=seed,
+        featuresCol="binned", labelCol="label_d", weightCol="weight", leafCol="branch", maxBins=MAX_BINS + 1, seed=seed,
         maxDepth=min(max(depths), max(1, math.ceil(math.log2(n / BRANCH_ROWS)))),
     )
-    both = train.select("features", "label_d", F.lit(True).alias("known")).unionAll(
-        rows.select("features", "label_d", F.lit(False).alias("known")))
-    both = add_bins(both).select("bins", "label_d", "known", array_to_vector(F.col("bins").cast("array<double>")).alias("binned"))
+    weighted = cells.select("binned", F.inline(F.array(
+        F.struct(F.lit(0.0).alias("label_d"), F.col("neg").alias("weight")),
+        F.struct(F.lit(1.0).alias("label_d"), F.col("pos").alias("weight")),
+    ))).where("weight > 0")
     cores = spark.sparkContext.defaultParallelism
-    model = top.fit(both.where("known").coalesce(cores))
+    model = top.fit(weighted.coalesce(cores))
     nodes = saved_nodes(spark, model)
     left, right = nodes["leftChild"].to_numpy(), nodes["rightChild"].to_numpy()
     stats = nodes["impurityStats"].combine_chunks().flatten().to_numpy().reshape(len(left), -1)
@@ -164,11 +174,7 @@ def cell_scores(train: DataFrame, rows: DataFrame, n: int, depths: list[int], sh
         level[members] = depth
     level = level[ends]
 
-    good, known = F.col("label_d") == 1, F.col("known")
-    cells = model.transform(both).groupBy(F.col("branch").cast("int").alias("branch"), "bins").agg(
-        F.count_if(known & ~good).alias("neg"), F.count_if(known & good).alias("pos"),
-        F.count_if(~known & ~good).alias("zeros"), F.count_if(~known & good).alias("ones"), F.bool_or(~known).alias("asked"),
-    )
+    cells = model.transform(cells).select(F.col("branch").cast("int").alias("branch"), "bins", "neg", "pos", "zeros", "ones", "asked")
     schema = "branch int, bins array<tinyint>, zeros bigint, ones bigint, scores array<double>"
     found = stored(cells.repartition(4 * cores, "branch").groupBy("branch").applyInArrow(
         lambda cells: branch_scores(cells, int(level[cells["branch"][0].as_py()]), depths, share), schema), "branch-scores")

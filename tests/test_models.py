@@ -182,6 +182,22 @@ def test_a_deep_tree_over_many_rows_scores_as_one_grown_at_once(spark, medium_di
     assert all(found[key] == pytest.approx(wanted[key], abs=1e-12) for key in wanted)
 
 
+def test_equal_rows_are_grown_as_one(spark, medium_dir, monkeypatch):
+    """A tree over a table that holds every row twice costs the learner no more, and scores the same."""
+    features = clf.prepare_features(preparation.prepared_rows(spark, medium_dir))
+    train, test = features.split("train"), features.split("test")
+    monkeypatch.setattr(deep_trees, "BRANCH_ROWS", 200)
+    grown, fit = [], deep_trees.DecisionTreeRegressor.fit
+    monkeypatch.setattr(deep_trees.DecisionTreeRegressor, "fit", lambda self, rows: grown.append(rows.count()) or fit(self, rows))
+    once, twice = (
+        {tuple(r["bins"]): r["scores"] for r in deep_trees.cell_scores(rows, test, train.count(), [3, 20], True, clf.SEED)[0].collect()}
+        for rows in (train, train.unionAll(train))
+    )
+    features.release()
+    assert grown[0] == grown[1] > 0
+    assert once == twice
+
+
 def test_a_tree_grows_with_no_more_tasks_than_cores(spark, medium_dir):
     """Each task sends statistics of every node, so a table in many partitions must not mean many tasks."""
     context = spark.sparkContext
