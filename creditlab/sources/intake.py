@@ -119,10 +119,10 @@ def with_headers(lines: DataFrame) -> DataFrame:
     return joined.where(~is_blank(F.col("clean")) & (F.col("clean") != F.col("header")))
 
 
-def _nullable(raw: Column) -> Column:
-    """Field text trimmed of spaces; null when empty or NA."""
-    t = F.trim(unquote(raw))
-    return F.when((t == "") | (t == "NA"), F.lit(None).cast("string")).otherwise(t)
+def _texts(fields: Column) -> Column:
+    """Field texts trimmed of spaces; null when empty or NA."""
+    trimmed = F.transform(fields, lambda f: F.trim(unquote(f)))  # a step of its own, so each field is trimmed once
+    return F.transform(trimmed, lambda t: F.when((t != "") & (t != "NA"), t))
 
 
 def _number(text: Column) -> Column:
@@ -136,9 +136,11 @@ def _whole(text: Column) -> Column:
 
     Numbers with an exponent are whole if their value is, up to what a double holds exactly.
     """
-    value = F.when(F.regexp_like(text, F.lit("[eE]")), _number(text))
-    return F.when(F.regexp_like(text, F.lit(WHOLE)), F.regexp_replace(text, r"\.0*$", "").try_cast("bigint")).when(
-        (value == F.floor(value)) & (F.abs(value) < 2.0**53), value.try_cast("bigint")
+    value = _number(text)
+    digits = F.when(F.contains(text, F.lit(".")), F.regexp_replace(text, r"\.0*$", "")).otherwise(text)
+    exact = F.when((value == F.floor(value)) & (F.abs(value) < 2.0**53), value.try_cast("bigint"))
+    return F.when(F.regexp_like(text, F.lit(WHOLE)), digits.try_cast("bigint")).when(
+        F.regexp_like(text, F.lit(NUMBER)) & F.regexp_like(text, F.lit("[eE]")), exact
     )
 
 
@@ -152,7 +154,7 @@ def parse_records(with_header: DataFrame, codes: dict[str, list[int]]) -> DataFr
     columns = [column for _, column in HEADER_COLUMNS]
     # Field-wise work is done once per field with array functions, not once per column.
     staged = with_header.withColumn("fields", split_fields(F.col("clean")))
-    staged = staged.withColumn("_texts", F.transform("fields", _nullable))
+    staged = staged.withColumn("_texts", _texts(F.col("fields")))
     staged = staged.withColumn("_wholes", F.transform("_texts", _whole))
 
     def pick(array: str, c: str) -> Column:

@@ -262,3 +262,11 @@ def test_numbers_keep_their_value_or_are_rejected(spark, scratch):
     for i, wanted in enumerate(cases.values()):
         got = valid.get((1, i + 2))
         assert (bad.get((1, i + 2)) if got is None else (got["duration_months"], got["credit_amount"])) == wanted
+
+
+def test_each_field_is_unquoted_once(spark):
+    """Made-up fields; an expression that repeats the unquoting for every check takes most of the time of parsing."""
+    fields = F.array(*map(F.lit, [' "a ""b"" c" ', " NA ", "", '"NA"', " 7 ", '"']))
+    texts = spark.range(1).select(intake._texts(fields).alias("texts"))
+    assert texts._jdf.queryExecution().analyzed().toString().count("regexp_replace") == 1
+    assert texts.first()["texts"] == ['a "b" c', None, None, None, "7", '"']
